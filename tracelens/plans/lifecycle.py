@@ -230,8 +230,8 @@ def task_state_partial(task_events: DataFrame) -> DataFrame:
         *TASK,
         F.col("time").alias("last_time"),
         F.expr("shiftleft(1, event_type)").alias("mask"),
-        F.when(F.col("event_type") == SCHEDULE, F.struct(F.col("time").alias("t"), F.col("machine_id").alias("m")))
-        .alias("sched"),
+        F.when((F.col("event_type") == SCHEDULE) & F.col("machine_id").isNotNull(),
+               F.struct(F.col("time").alias("t"), F.col("machine_id").alias("m"))).alias("sched"),
         F.lit(1).cast("long").alias("events"),
     )
     return merge_task_state(rows)
@@ -257,7 +257,12 @@ def task_state_view(state: DataFrame) -> DataFrame:
 
 
 def task_final_state(task_events: DataFrame) -> DataFrame:
-    """One row per task: latest time, event types at it, machine of the last placement, rows."""
+    """One row per task: latest time, event types at it, machine of the last placement, rows.
+
+    The last placement is the latest SCHEDULE row naming a machine (the largest
+    id among tied rows); a SCHEDULE row without a machine says nothing about
+    where the task ran and is passed over.
+    """
     return task_state_view(task_state_partial(task_events))
 
 
