@@ -62,7 +62,9 @@ class KeyedStateTable:
         elif merge is not None:
             merged = merge(old.unionByName(rows))
         else:
-            merged = old.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
+            fresh = rows.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys])
+            same = [old[k].eqNullSafe(fresh[f"_k_{k}"]) for k in self.keys]
+            merged = old.join(fresh, same, "left_anti").unionByName(rows)
         nxt = 0 if current is None else current + 1
         merged.write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
         entry = self.spark.createDataFrame([(nxt, None if batch_id is None else str(batch_id))],
@@ -77,6 +79,7 @@ def replace_by_key(keys: Sequence[str], order: str) -> Callable[[DataFrame], Dat
     def merge(df: DataFrame) -> DataFrame:
         cols = [c for c in df.columns if c not in keys]
         best = df.groupBy(*keys).agg(F.max(F.struct(order, *[c for c in cols if c != order])).alias("_b"))
+        # grouping treats NULL keys as equal, so a NULL key keeps one row
         return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols])
 
     return merge
