@@ -95,6 +95,20 @@ def lost_capacity_breakdown(machine_events: DataFrame) -> DataFrame:
     )
 
 
+LOST_CAPACITY_BREAKDOWN_SQL = """
+WITH lc AS (""" + LOST_CAPACITY_SQL + """),
+s AS (
+  SELECT 'Computation at 100% Availability' AS label,
+         CASE WHEN lost_cpu_capacity IS NOT NULL THEN total_cpu_capacity - lost_cpu_capacity END AS value,
+         total_cpu_capacity AS t FROM lc
+  UNION ALL
+  SELECT 'Lost CPU Capacity',
+         CASE WHEN total_cpu_capacity IS NOT NULL THEN lost_cpu_capacity END, total_cpu_capacity FROM lc
+), v AS (SELECT label, value, CASE WHEN t <> 0 THEN value / t * 100 END AS share FROM s)
+SELECT label, value, share, printf('%.2f%%', round(share, 2)) AS share_text FROM v
+"""
+
+
 def initial_rows(machine_events: DataFrame) -> DataFrame:
     """Every ADD row at its machine's earliest ADD time (ties and repeats kept)."""
     return earliest_per_key(machine_events.where(F.col("event_type") == MACHINE_ADD), ["machine_id"])

@@ -105,6 +105,17 @@ GROUP BY e.machine_id, e.time
 """
 
 
+_EXACT_PEAKS_SQL = RESOURCE_PEAKS_EXACT_SQL
+
+PEAK_EVICTION_PAIRS_SQL = """
+WITH p AS (SELECT machine_id, start_time, end_time, count(*) AS peak_rows FROM (""" + _EXACT_PEAKS_SQL + """)
+           GROUP BY 1, 2, 3),
+e AS (SELECT DISTINCT machine_id, time FROM task_events WHERE event_type = 2 AND machine_id IS NOT NULL)
+SELECT e.machine_id, e.time, p.start_time, p.end_time, p.peak_rows
+FROM e JOIN p ON e.machine_id = p.machine_id AND e.time BETWEEN p.start_time AND p.end_time
+"""
+
+
 def peak_evictions(task_events: DataFrame, task_usage: DataFrame, p: float = 0.9,
                    exact: bool = False) -> DataFrame:
     """One row: all EVICT rows, distinct (machine, time) evictions inside a peak, and their share."""
@@ -146,6 +157,16 @@ def peak_eviction_breakdown(task_events: DataFrame, task_usage: DataFrame, p: fl
     return share_breakdown(pe, [("Evictions During Peaks", hit), ("Other Evictions", e - hit)], e)
 
 
+PEAK_EVICTION_BREAKDOWN_SQL = """
+WITH pe AS (""" + PEAK_EVICTIONS_EXACT_SQL + """),
+s AS (SELECT 'Evictions During Peaks' AS label, peak_evictions AS value, total_evictions AS e FROM pe
+      UNION ALL SELECT 'Other Evictions', total_evictions - peak_evictions, total_evictions FROM pe),
+v AS (SELECT label, CAST(value AS BIGINT) AS value, CASE WHEN e <> 0 THEN value / e * 100 END AS share FROM s)
+SELECT label, value, share, CASE WHEN share IS NOT NULL THEN printf('%.2f%%', round(share, 2)) END AS share_text
+FROM v
+"""
+
+
 def machine_peak_evictions(task_events: DataFrame, task_usage: DataFrame, p: float = 0.9) -> DataFrame:
     """Evictions while their machine's 5-minute summed CPU load is in the top tenth of windows.
 

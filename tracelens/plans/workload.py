@@ -124,6 +124,21 @@ def class_rate_report(task_events: DataFrame) -> DataFrame:
     ).orderBy(F.col("scheduling_class").asc_nulls_first())
 
 
+CLASS_RATE_REPORT_SQL = """
+WITH e AS (""" + EVICTION_RATE_SQL.replace("ORDER BY t.scheduling_class NULLS FIRST", "") + """),
+f AS (""" + FAILURE_RATE_SQL.replace("ORDER BY t.scheduling_class NULLS FIRST", "") + """)
+SELECT e.scheduling_class, e.total_tasks, e.evicted_tasks, e.eviction_rate, f.failed_tasks, f.failure_rate,
+       printf('%.2f%%', round(e.eviction_rate, 2)) AS eviction_text,
+       printf('%.2f%%', round(f.failure_rate, 2)) AS failure_text
+FROM e JOIN f ON e.scheduling_class IS NOT DISTINCT FROM f.scheduling_class
+"""
+
+EVICTION_RATE_LABELS_SQL = """
+SELECT scheduling_class, eviction_rate, printf('%.2f%%', round(eviction_rate, 2)) AS label
+FROM (""" + EVICTION_RATE_SQL + """)
+"""
+
+
 def jobs_by_class_distinct(job_events: DataFrame) -> DataFrame:
     """Distinct jobs with a row of each class (a job may count under several)."""
     return (

@@ -61,9 +61,16 @@ def _existing(spark: SparkSession, patterns: list[str]) -> list[str]:
     return out or patterns[:1]
 
 
+def name_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """Name positional columns (``_c0``, ``_c1``, ...); a wrong count raises."""
+    if len(df.columns) != len(names):
+        raise ValueError(f"{len(df.columns)} columns, {len(names)} names")
+    return df.toDF(*names)
+
+
 def scan_csv_inferred(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """Headerless CSV with inferred types and columns named by position (an extra pass over the data)."""
-    return spark.read.csv(path, header=False, inferSchema=True).toDF(*names)
+    return name_columns(spark.read.csv(path, header=False, inferSchema=True), names)
 
 
 def write_shards(df: DataFrame, root: str, table: str, shards: int) -> None:
