@@ -88,3 +88,32 @@ def test_empty_inputs_give_null_answers(spark, t):
     no_evict = t["task_events"].where("event_type <> 2")
     (total, hit, pct), = rows(peaks.peak_evictions(no_evict, t["task_usage"], exact=True))
     assert (total, hit, pct) == (0, 0, None)
+
+
+def test_no_remove_gives_null_loss(t):
+    adds = t["machine_events"].where("event_type <> 1")
+    assert rows(capacity.lost_capacity(adds)) == [(2.0, None, None)]
+
+
+def test_constant_column_gives_null_correlation(t):
+    ev = t["task_events"].withColumn("cpu_request", t["task_events"]["cpu_request"] * 0 + 0.5)
+    (cpu, mem), = rows(usage.request_usage_correlation(ev, t["task_usage"]))
+    assert cpu is None and mem == pytest.approx(0.422701, abs=1e-6)
+
+
+def test_fail_in_null_class_is_not_counted(spark, t):
+    from helpers import table_from_csv
+
+    extra = table_from_csv(spark, "task_events", "50,,4,0,,3,uC,,1,,,,")  # made-up FAIL with no class
+    got = {r[0]: r for r in rows(workload.failure_rate(t["task_events"].union(extra)))}
+    assert got[None] == (None, 2, 0, 0.0)
+
+
+@pytest.mark.parametrize("keep", [(0, 300), (300, 600)])
+def test_each_interval_end_is_inclusive(spark, t, keep):
+    from pyspark.sql import functions as F
+
+    usage_rows = t["task_usage"].where(
+        ((F.col("start_time") == keep[0]) & (F.col("end_time") == keep[1])) | (F.col("machine_id") != 1))
+    got = rows(peaks.peak_eviction_matches(t["task_events"], usage_rows, exact=True))
+    assert (1, 300) in [(r[0], r[1]) for r in got]

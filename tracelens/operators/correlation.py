@@ -11,6 +11,9 @@ to one, and the pair-level moments are rebuilt exactly:
     Sxx = sum(b*(M2x + a*(xbar-mx)^2)),  Syy = sum(a*(M2y + b*(ybar-my)^2))
 
 Centering on per-key and global means keeps precision on near-constant data.
+The joined per-key table (one row per key) is checkpointed, so the raw inputs
+are scanned once although the global means and the centered sums are two
+aggregations over it.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelens.session import ensure_rdd_checkpoint_dir
+
 
 def _per_key(df: DataFrame, keys: Sequence[str], cols: Sequence[str], prefix: str) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias(f"{prefix}_n")]
@@ -44,14 +49,15 @@ def paired_correlations(
     rcols = sorted({p[1] for p in pairs})
     lk = _per_key(left.select(*keys, *lcols), keys, lcols, "l")
     rk = _per_key(right.select(*keys, *rcols), keys, rcols, "r")
-    j = lk.join(rk, list(keys), "inner")
+    ensure_rdd_checkpoint_dir(left.sparkSession)
+    j = lk.join(rk, list(keys), "inner").checkpoint()
     w = F.col("l_n") * F.col("r_n")
     n_total = F.sum(w)
-    means = {}
-    for c in lcols:
-        means[("l", c)] = j.select((F.sum(w * F.col(f"l_mean_{c}")) / n_total)).scalar()
-    for c in rcols:
-        means[("r", c)] = j.select((F.sum(w * F.col(f"r_mean_{c}")) / n_total)).scalar()
+    mean_row = j.select(F.struct(
+        *[(F.sum(w * F.col(f"l_mean_{c}")) / n_total).alias(f"l_{c}") for c in lcols],
+        *[(F.sum(w * F.col(f"r_mean_{c}")) / n_total).alias(f"r_{c}") for c in rcols],
+    )).scalar()
+    means = {("l", c): mean_row[f"l_{c}"] for c in lcols} | {("r", c): mean_row[f"r_{c}"] for c in rcols}
     out = []
     for lc, rc, name in pairs:
         dx = F.col(f"l_mean_{lc}") - means[("l", lc)]

@@ -9,14 +9,15 @@ from the original analysis; it is not a task run time).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracelens.functions import usage_window
+from tracelens.functions import hour_window, usage_window
 from tracelens.operators.correlation import paired_correlations
 from tracelens.operators.quantiles import exact_quantiles
 from tracelens.operators.topk import top_k
-from tracelens.schemas import FINISH
+from tracelens.plans.capacity import initial_rows
+from tracelens.schemas import FINISH, TIME_AFTER_TRACE
 from tracelens.tables import read_table
 
 TASK = ["job_id", "task_index"]
@@ -333,9 +334,6 @@ def heavy_jobs_approx(task_usage: DataFrame, k: int = 10) -> DataFrame:
 
 def distinct_users_per_hour_approx(task_events: DataFrame) -> DataFrame:
     """Per trace hour: event rows with a user, and the estimated distinct users."""
-    from tracelens.functions import hour_window
-    from tracelens.schemas import TIME_AFTER_TRACE
-
     ev = task_events.where(F.col("user").isNotNull() & (F.col("time") != TIME_AFTER_TRACE))
     return ev.groupBy(hour_window("time").alias("window_start")).agg(
         F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user", 0.05).alias("users")
@@ -361,8 +359,6 @@ FROM task_usage GROUP BY 1, 2
 
 def machine_overload_windows(task_usage: DataFrame, machine_events: DataFrame) -> DataFrame:
     """Machine windows whose summed CPU rate exceeds the machine's initial CPU capacity."""
-    from tracelens.plans.capacity import initial_rows
-
     cap = initial_rows(machine_events).groupBy("machine_id").agg(F.max("cpus").alias("capacity"))
     w = machine_load_windows(task_usage).join(cap.where(F.col("capacity").isNotNull()), "machine_id")
     return w.where(F.col("cpu_rate_sum") > F.col("capacity")).select(
@@ -389,8 +385,6 @@ def usage_measurement_gaps(task_usage: DataFrame) -> DataFrame:
     largest end seen so far. The window is per task and machine, whose rows are
     bounded by the 5-minute measurement grid.
     """
-    from pyspark.sql import Window
-
     keys = [*TASK, "machine_id"]
     rows = task_usage.distinct().where(F.col("end_time") >= F.col("start_time")).select(*keys, "start_time", "end_time")
     w = Window.partitionBy(*keys).orderBy("start_time", "end_time").rowsBetween(Window.unboundedPreceding, -1)

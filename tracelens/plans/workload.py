@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tracelens.functions import format_percent, percentage
 from tracelens.operators.topk import top_k
-from tracelens.schemas import EVICT, FAIL, FINISH, KILL, LOST, SCHEDULE, SUBMIT, TIME_AFTER_TRACE
+from tracelens.schemas import EVICT, FAIL, LOST, SCHEDULE, SUBMIT, TIME_AFTER_TRACE
 from tracelens.tables import read_table
 
 TASK = ["job_id", "task_index"]
