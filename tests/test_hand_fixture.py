@@ -96,7 +96,9 @@ def test_no_remove_gives_null_loss(t):
 
 
 def test_constant_column_gives_null_correlation(t):
-    ev = t["task_events"].withColumn("cpu_request", t["task_events"]["cpu_request"] * 0 + 0.5)
+    from pyspark.sql import functions as F
+
+    ev = t["task_events"].withColumn("cpu_request", F.lit(0.5))
     (cpu, mem), = rows(usage.request_usage_correlation(ev, t["task_usage"]))
     assert cpu is None and mem == pytest.approx(0.422701, abs=1e-6)
 
