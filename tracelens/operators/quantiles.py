@@ -105,8 +105,7 @@ def _histogram(vals: DataFrame, columns, ranges, buckets: int) -> DataFrame:
             F.when(_in_range(v, lo, hi), F.struct(F.lit(rid).alias("rid"), b.cast("long").alias("b"), v.alias("v")))
         )
     return (
-        vals.select(F.explode(F.array(*entries)).alias("e"))
-        .where(F.col("e").isNotNull())
+        vals.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
         .groupBy("e.rid", "e.b")
         .agg(F.count(F.lit(1)).alias("cnt"), F.min("e.v").alias("vmin"), F.max("e.v").alias("vmax"))
     )
@@ -119,8 +118,7 @@ def _finish_small(vals: DataFrame, columns, small, result) -> None:
         for sid, (i, lo, hi, _) in enumerate(keys)
     ]
     rows = (
-        vals.select(F.explode(F.array(*entries)).alias("e"))
-        .where(F.col("e").isNotNull())
+        vals.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
         .groupBy("e.sid", "e.v")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .collect()
