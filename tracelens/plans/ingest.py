@@ -1,9 +1,10 @@
 """Ingest jobs: raw shard lines to typed Parquet tables, a quarantine table and a per-file audit.
 
 The raw lines are read and classified once; the classified lines are written
-to the job's folder and every output (typed tables, quarantine, audit) is
-derived from that stored copy, so the input is scanned a single time however
-many tables come out of it. Every shard of a table is read, not just the first.
+to the job's folder, partitioned by table folder, and every output (typed
+tables, quarantine, audit) is derived from that stored copy: the input is
+scanned a single time however many tables come out of it, and each typed table
+reads only its own partition. Every shard of a table is read, not just the first.
 """
 
 from __future__ import annotations
@@ -33,8 +34,9 @@ def classify_and_store(shard_lines: DataFrame, out: str, tables: Iterable[str] |
     """Classify lines (optionally only the given tables' files) and store them under ``out``."""
     spark = shard_lines.sparkSession
     classified = L.classify(_lines_of(shard_lines, tables))
-    classified.write.mode("overwrite").parquet(f"{out}/classified")
-    return spark.read.parquet(f"{out}/classified")
+    classified.write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/classified")
+    # the declared schema keeps folder names as strings (no partition type inference)
+    return spark.read.schema(classified.schema).parquet(f"{out}/classified")
 
 
 def ingest_table(shard_lines: DataFrame, table: str, out: str) -> DataFrame:
