@@ -69,6 +69,8 @@ CASES = {
     "quarantine_lines": (ingest.quarantine_lines_job, ingest.QUARANTINE_LINES_SQL),
     "ingest_audit": (ingest.ingest_audit_job, ingest.INGEST_AUDIT_SQL),
     "trace_ingest": (ingest.trace_ingest_job, ingest.TRACE_INGEST_SQL),
+    "task_resubmission_delay": (lifecycle.task_resubmission_delay_job, lifecycle.TASK_RESUBMISSION_DELAY_SQL),
+    "machine_utilization_by_hour": (usage.machine_utilization_by_hour_job, usage.MACHINE_UTILIZATION_BY_HOUR_SQL),
 }
 
 

@@ -439,3 +439,40 @@ def run_time_by_priority_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_time_by_class_job(spark: SparkSession, folder: str) -> DataFrame:
     return pending_time_by_class(read_table(spark, folder, "task_events"))
+
+
+def task_resubmission_delay(task_events: DataFrame) -> DataFrame:
+    """Per class and kind (EVICT or FAIL): events, those followed by a new SUBMIT, mean and max delay.
+
+    Over distinct rows; a SUBMIT at the same time as the eviction or failure
+    counts (delay 0). The walk is per task, ordered by time.
+    """
+    ev = task_events.distinct()
+    order = F.when(F.col("event_type").isin(EVICT, FAIL), 0).otherwise(1)
+    w = (Window.partitionBy(*TASK).orderBy("time", "o").rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    walked = ev.withColumn("o", order).withColumn(
+        "next_submit", F.min(F.when(F.col("event_type") == SUBMIT, F.col("time"))).over(w))
+    hit = walked.where(F.col("event_type").isin(EVICT, FAIL))
+    delay = F.col("next_submit") - F.col("time")
+    return hit.groupBy("scheduling_class", "event_type").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count("next_submit").alias("resubmitted"),
+        F.avg(delay).alias("mean_delay"),
+        F.max(delay).alias("max_delay"),
+    )
+
+
+TASK_RESUBMISSION_DELAY_SQL = """
+WITH e AS (SELECT DISTINCT * FROM task_events),
+h AS (SELECT a.scheduling_class, a.event_type, a.job_id, a.task_index, a.time,
+             (SELECT min(s.time) FROM e s WHERE s.job_id = a.job_id AND s.task_index = a.task_index
+                AND s.event_type = 0 AND s.time >= a.time) AS next_submit
+      FROM e a WHERE a.event_type IN (2, 3))
+SELECT scheduling_class, event_type, count(*) AS events, count(next_submit) AS resubmitted,
+       avg(next_submit - time) AS mean_delay, max(next_submit - time) AS max_delay
+FROM h GROUP BY 1, 2
+"""
+
+
+def task_resubmission_delay_job(spark: SparkSession, folder: str) -> DataFrame:
+    return task_resubmission_delay(read_table(spark, folder, "task_events"))

@@ -17,7 +17,8 @@ from tracelens.operators.correlation import paired_correlations
 from tracelens.operators.quantiles import exact_quantiles
 from tracelens.operators.topk import top_k
 from tracelens.plans.capacity import initial_rows
-from tracelens.schemas import FINISH, TIME_AFTER_TRACE
+from tracelens.plans.lifecycle import CLUSTER_CAPACITY_TIMELINE_SQL, LAST_HOUR, cluster_capacity_timeline
+from tracelens.schemas import FINISH, HOUR, TIME_AFTER_TRACE
 from tracelens.tables import read_table
 
 TASK = ["job_id", "task_index"]
@@ -474,3 +475,60 @@ def machine_overload_windows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def usage_measurement_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return usage_measurement_gaps(_usage(spark, folder))
+
+
+def machine_utilization_by_hour(task_usage: DataFrame, machine_events: DataFrame) -> DataFrame:
+    """Per trace hour: mean CPU and memory in use by tasks against the capacity in service.
+
+    Each usage row contributes its rate times the part of its interval inside the
+    hour, divided by the hour; a measurement window touches at most a few hours,
+    so each row is copied only to the hours it overlaps.
+    """
+    h = F.lit(HOUR)
+    u = task_usage.where(F.col("end_time") > F.col("start_time")).select(
+        "start_time", "end_time", "cpu_rate", "canonical_memory_usage")
+    k0 = F.greatest(F.expr(f"start_time div {HOUR}"), F.lit(0))
+    k1 = F.least(F.expr(f"(end_time - 1) div {HOUR}"), F.lit(LAST_HOUR))
+    per = u.where(k0 <= k1).select("*", F.explode(F.sequence(k0, k1)).alias("k"))
+    hs = F.col("k") * h
+    overlap = F.least(F.col("end_time"), hs + h) - F.greatest(F.col("start_time"), hs)
+    used = per.groupBy("k").agg(
+        F.sum(F.col("cpu_rate") * overlap / h).alias("cpu_in_use"),
+        F.sum(F.col("canonical_memory_usage") * overlap / h).alias("memory_in_use"),
+    )
+    cap = cluster_capacity_timeline(machine_events).withColumn("k", F.col("hour_start") / h)
+    j = cap.join(used, cap["k"] == used["k"], "left")
+    return j.select(
+        "hour_start",
+        F.coalesce("cpu_in_use", F.lit(0.0)).alias("cpu_in_use"),
+        F.coalesce("memory_in_use", F.lit(0.0)).alias("memory_in_use"),
+        "total_cpus", "total_memory",
+        F.try_divide(F.coalesce("cpu_in_use", F.lit(0.0)), F.col("total_cpus")).alias("cpu_utilization"),
+        F.try_divide(F.coalesce("memory_in_use", F.lit(0.0)), F.col("total_memory")).alias("memory_utilization"),
+    )
+
+
+def _utilization_sql() -> str:
+    return """
+WITH cap AS (""" + CLUSTER_CAPACITY_TIMELINE_SQL + """),
+u AS (SELECT h.hour_start,
+             sum(u.cpu_rate * (least(u.end_time, h.hour_start + 3600000000) - greatest(u.start_time, h.hour_start))
+                 / 3600000000.0) AS cpu_in_use,
+             sum(u.canonical_memory_usage * (least(u.end_time, h.hour_start + 3600000000)
+                 - greatest(u.start_time, h.hour_start)) / 3600000000.0) AS memory_in_use
+      FROM cap h JOIN task_usage u ON u.end_time > u.start_time AND u.start_time < h.hour_start + 3600000000
+        AND u.end_time > h.hour_start
+      GROUP BY h.hour_start)
+SELECT cap.hour_start, coalesce(u.cpu_in_use, 0) AS cpu_in_use, coalesce(u.memory_in_use, 0) AS memory_in_use,
+       cap.total_cpus, cap.total_memory,
+       CASE WHEN cap.total_cpus <> 0 THEN coalesce(u.cpu_in_use, 0) / cap.total_cpus END AS cpu_utilization,
+       CASE WHEN cap.total_memory <> 0 THEN coalesce(u.memory_in_use, 0) / cap.total_memory END AS memory_utilization
+FROM cap LEFT JOIN u ON cap.hour_start = u.hour_start
+"""
+
+
+MACHINE_UTILIZATION_BY_HOUR_SQL = _utilization_sql()
+
+
+def machine_utilization_by_hour_job(spark: SparkSession, folder: str) -> DataFrame:
+    return machine_utilization_by_hour(_usage(spark, folder), read_table(spark, folder, "machine_events"))
