@@ -123,6 +123,22 @@ def test_state_table_upsert_is_idempotent_per_batch(spark, scratch):
     assert sorted((tuple(r) for r in t.read().collect()), key=str) == sorted([(1, 11), (2, 7), (None, 6)], key=str)
 
 
+def test_state_table_compacts_and_keeps_merging(spark, scratch):
+    from pyspark.sql import functions as F
+
+    def total(df):
+        return df.groupBy("k").agg(F.sum("n").alias("n"))
+
+    t = KeyedStateTable(spark, f"{scratch}/c", ["k"], merge=total, compact_every=2)
+    for b in range(7):
+        t.upsert(spark.createDataFrame([(b % 3, 1), (9, 2)], "k int, n long"), batch_id=b)
+    t.upsert(spark.createDataFrame([(0, 100)], "k int, n long"), batch_id=3)  # replay: skipped
+    got = sorted(tuple(r) for r in t.read().collect())
+    assert got == [(0, 3), (1, 2), (2, 2), (9, 14)]
+    kinds = [r["kind"] for r in t._log()]
+    assert "snapshot" in kinds
+
+
 def test_incremental_ingest_restarts_without_loss_or_repeats(spark, scratch):
     rows = [(f"task_events/part-{s:05d}-of-00500.csv.gz", i, f"{i},,{s},0,5,1,u,0,2,0.5,0.5,0,1")
             for s in range(5) for i in range(1, 4)]

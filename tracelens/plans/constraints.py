@@ -59,9 +59,8 @@ def machine_attribute_state(machine_attributes: DataFrame) -> DataFrame:
 
 def upsert_attribute_state(spark: SparkSession, path: str, machine_attributes: DataFrame, batch_id=None) -> DataFrame:
     """Merge attribute events into the attribute state table at ``path``."""
-    table = KeyedStateTable(spark, path, ATTR_KEY)
-    return attribute_state_view(table.upsert(attribute_state_partial(machine_attributes), batch_id,
-                                             merge_attribute_state))
+    table = KeyedStateTable(spark, path, ATTR_KEY, merge_attribute_state)
+    return attribute_state_view(table.upsert(attribute_state_partial(machine_attributes), batch_id))
 
 
 MACHINE_ATTRIBUTE_STATE_SQL = """

@@ -81,8 +81,8 @@ def machine_current_state(machine_events: DataFrame) -> DataFrame:
 
 def upsert_machine_state(spark: SparkSession, path: str, machine_events: DataFrame, batch_id=None) -> DataFrame:
     """Merge a batch of machine events into the machine state table at ``path``."""
-    table = KeyedStateTable(spark, path, ["machine_id"])
-    state = table.upsert(machine_state_partial(machine_events), batch_id, merge_machine_state)
+    table = KeyedStateTable(spark, path, ["machine_id"], merge_machine_state)
+    state = table.upsert(machine_state_partial(machine_events), batch_id)
     return machine_state_view(state)
 
 
@@ -268,8 +268,8 @@ def task_final_state(task_events: DataFrame) -> DataFrame:
 
 def upsert_task_state(spark: SparkSession, path: str, task_events: DataFrame, batch_id=None) -> DataFrame:
     """Merge a batch of task events into the task state table at ``path``."""
-    table = KeyedStateTable(spark, path, TASK)
-    return task_state_view(table.upsert(task_state_partial(task_events), batch_id, merge_task_state))
+    table = KeyedStateTable(spark, path, TASK, merge_task_state)
+    return task_state_view(table.upsert(task_state_partial(task_events), batch_id))
 
 
 TASK_FINAL_STATE_SQL = """

@@ -1,15 +1,20 @@
 """Keyed state tables on plain Parquet, updated by upserts.
 
 A state table is a folder of versions (``v=<n>``) and a commit log (``_log``).
-An upsert merges new rows into the latest committed version, writes the result
-as the next version, and only then appends the log entry; readers see the
-latest logged version, so a job stopped mid-write leaves the table as it was.
+An upsert writes only its own rows as a new delta version and then appends the
+log entry; readers fold the latest snapshot and the deltas logged after it
+with the table's merge, so a job stopped mid-write leaves the table as it was
+and an upsert costs the size of its batch, not of the table. Every
+``compact_every`` deltas the folded state is written as a new snapshot, which
+bounds what a read has to fold.
+
 Each upsert may carry a batch id: a batch already in the log is skipped, which
 makes replays (a stream restarting its last micro-batch) idempotent.
 
-The merge is given as a function over the union of the old version and the new
-rows, so additive counters and "latest by time" values can be combined;
-by default a new row replaces the old row of its key.
+The merge is a function over rows from several versions (with the version in
+column ``_v``) returning one row per key; merges of mergeable partial states
+(maxima of time-first structs, sums) ignore ``_v``. By default the row of the
+latest version replaces older rows of its key.
 """
 
 from __future__ import annotations
@@ -20,66 +25,74 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_LOG = "version long, batch_id string, kind string"
+
+
+def replace_by_version(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Merge keeping, per key, the row of the latest version (NULL keys group together)."""
+
+    def merge(df: DataFrame) -> DataFrame:
+        cols = [c for c in df.columns if c not in keys and c != "_v"]
+        best = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), "_v").alias("_b"))
+        return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols])
+
+    return merge
+
 
 class KeyedStateTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
+                 merge: Callable[[DataFrame], DataFrame] | None = None, compact_every: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.merge = merge or replace_by_version(self.keys)
+        self.compact_every = compact_every
 
     def _log(self) -> list:
         try:
-            return self.spark.read.schema("version long, batch_id string").json(f"{self.path}/_log").collect()
+            return self.spark.read.schema(_LOG).json(f"{self.path}/_log").collect()
         except AnalysisException:
             return []
 
-    def version(self) -> int | None:
-        log = self._log()
-        return max(r["version"] for r in log) if log else None
-
-    def has_batch(self, batch_id) -> bool:
-        return any(r["batch_id"] == str(batch_id) for r in self._log())
+    def _append_log(self, version: int, batch_id, kind: str) -> None:
+        entry = self.spark.createDataFrame(
+            [(version, None if batch_id is None else str(batch_id), kind)], _LOG)
+        entry.coalesce(1).write.mode("overwrite").json(f"{self.path}/_log/n={version}")
+
+    def _live(self, log) -> list[int]:
+        snaps = [r["version"] for r in log if r["kind"] == "snapshot"]
+        base = max(snaps) if snaps else -1
+        return sorted(r["version"] for r in log if r["version"] >= base and
+                      (r["kind"] == "delta" or r["version"] == base))
+
+    def _fold(self, log) -> DataFrame | None:
+        live = self._live(log)
+        if not live:
+            return None
+        parts = [self.spark.read.parquet(f"{self.path}/v={v}").withColumn("_v", F.lit(v)) for v in live]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return self.merge(union)
 
     def read(self) -> DataFrame | None:
-        """The latest committed version, or None before the first upsert."""
-        v = self.version()
-        return None if v is None else self.spark.read.parquet(f"{self.path}/v={v}")
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        batch_id=None,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> DataFrame:
-        """Merge ``rows`` into the table and return the new committed version."""
-        log = self._log()
-        if batch_id is not None and any(r["batch_id"] == str(batch_id) for r in log):
-            return self.read()
-        current = max((r["version"] for r in log), default=None)
-        old = None if current is None else self.spark.read.parquet(f"{self.path}/v={current}")
-        if old is None:
-            merged = merge(rows) if merge else rows
-        elif merge is not None:
-            merged = merge(old.unionByName(rows))
-        else:
-            fresh = rows.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys])
-            same = [old[k].eqNullSafe(fresh[f"_k_{k}"]) for k in self.keys]
-            merged = old.join(fresh, same, "left_anti").unionByName(rows)
-        nxt = 0 if current is None else current + 1
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
-        entry = self.spark.createDataFrame([(nxt, None if batch_id is None else str(batch_id))],
-                                           "version long, batch_id string")
-        entry.coalesce(1).write.mode("overwrite").json(f"{self.path}/_log/n={nxt}")
-        return self.spark.read.parquet(f"{self.path}/v={nxt}")
-
-
-def replace_by_key(keys: Sequence[str], order: str) -> Callable[[DataFrame], DataFrame]:
-    """Merge keeping, per key, the row with the largest ``order`` value."""
-
-    def merge(df: DataFrame) -> DataFrame:
-        cols = [c for c in df.columns if c not in keys]
-        best = df.groupBy(*keys).agg(F.max(F.struct(order, *[c for c in cols if c != order])).alias("_b"))
-        # grouping treats NULL keys as equal, so a NULL key keeps one row
-        return best.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols])
+        """The current state (latest snapshot folded with later deltas), or None before any upsert."""
+        return self._fold(self._log())
 
-    return merge
+    def upsert(self, rows: DataFrame, batch_id=None) -> DataFrame:
+        """Record ``rows`` as a new delta (skipped for a logged batch id) and return the current state."""
+        log = self._log()
+        if batch_id is None or not any(r["batch_id"] == str(batch_id) for r in log):
+            nxt = max((r["version"] for r in log), default=-1) + 1
+            rows.write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
+            self._append_log(nxt, batch_id, "delta")
+            log = self._log()
+            if len(self._live(log)) > self.compact_every:
+                self._compact(log)
+                log = self._log()
+        return self._fold(log)
+
+    def _compact(self, log) -> None:
+        nxt = max(r["version"] for r in log) + 1
+        self._fold(log).write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
+        self._append_log(nxt, None, "snapshot")
