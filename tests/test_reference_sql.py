@@ -5,7 +5,7 @@ import os
 import pytest
 
 from helpers import assert_same_rows, duck_rows
-from tracelens.plans import capacity, constraints, ingest, lifecycle, peaks, placement, usage, workload
+from tracelens.plans import blocks, capacity, constraints, ingest, lifecycle, peaks, placement, usage, workload
 
 CASES = {
     "cpu_distribution": (capacity.cpu_distribution_job, capacity.CPU_DISTRIBUTION_SQL),
@@ -71,6 +71,34 @@ CASES = {
     "trace_ingest": (ingest.trace_ingest_job, ingest.TRACE_INGEST_SQL),
     "task_resubmission_delay": (lifecycle.task_resubmission_delay_job, lifecycle.TASK_RESUBMISSION_DELAY_SQL),
     "machine_utilization_by_hour": (usage.machine_utilization_by_hour_job, usage.MACHINE_UTILIZATION_BY_HOUR_SQL),
+    "lost_capacity_breakdown": (capacity.lost_capacity_breakdown_job, capacity.LOST_CAPACITY_BREAKDOWN_SQL),
+    "class_rate_report": (workload.class_rate_report_job, workload.CLASS_RATE_REPORT_SQL),
+    "peak_eviction_breakdown": (peaks.peak_eviction_breakdown_job, peaks.PEAK_EVICTION_BREAKDOWN_SQL),
+    "join_point_in_interval": (blocks.join_point_in_interval_job, peaks.PEAK_EVICTION_PAIRS_SQL),
+    "format_percent": (blocks.format_percent_job, workload.EVICTION_RATE_LABELS_SQL),
+    "write_result": (blocks.write_result_job, workload.EVICTION_RATE_SQL),
+    "project": (blocks.project_job, blocks.PROJECT_SQL),
+    "derive_column": (blocks.derive_column_job, blocks.DERIVE_COLUMN_SQL),
+    "rename_alias": (blocks.rename_alias_job, blocks.RENAME_ALIAS_SQL),
+    "filter_event_type": (blocks.filter_event_type_job, blocks.FILTER_EVENT_TYPE_SQL),
+    "filter_columns_equal": (blocks.filter_columns_equal_job, blocks.FILTER_COLUMNS_EQUAL_SQL),
+    "filter_any_threshold": (blocks.filter_any_threshold_job, blocks.FILTER_ANY_THRESHOLD_SQL),
+    "filter_groups": (blocks.filter_groups_job, blocks.FILTER_GROUPS_SQL),
+    "fill_zero": (blocks.fill_zero_job, blocks.FILL_ZERO_SQL),
+    "join_left_counts": (blocks.join_left_counts_job, blocks.JOIN_LEFT_COUNTS_SQL),
+    "count_by": (blocks.count_by_job, blocks.COUNT_BY_SQL),
+    "count_rows": (blocks.count_rows_job, blocks.COUNT_ROWS_SQL),
+    "sum_total": (blocks.sum_total_job, blocks.SUM_TOTAL_SQL),
+    "count_distinct_by": (blocks.count_distinct_by_job, blocks.COUNT_DISTINCT_BY_SQL),
+    "count_non_null_by": (blocks.count_non_null_by_job, blocks.COUNT_NON_NULL_BY_SQL),
+    "mean_by": (blocks.mean_by_job, blocks.MEAN_BY_SQL),
+    "pearson_corr": (blocks.pearson_corr_job, blocks.PEARSON_CORR_SQL),
+    "distinct_rows": (blocks.distinct_rows_job, blocks.DISTINCT_ROWS_SQL),
+    "earliest_per_key": (blocks.earliest_per_key_job, blocks.EARLIEST_PER_KEY_SQL),
+    "sort_by": (blocks.sort_by_job, blocks.SORT_BY_SQL),
+    "preview_rows": (blocks.preview_rows_job, blocks.PREVIEW_ROWS_SQL),
+    "percentage": (blocks.percentage_job, blocks.PERCENTAGE_SQL),
+    "duration": (blocks.duration_job, blocks.DURATION_SQL),
 }
 
 

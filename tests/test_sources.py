@@ -19,7 +19,7 @@ from tracelens.sources.state_table import KeyedStateTable
 def test_csv_shards_round_trip_in_both_layouts(spark, scratch):
     te = hand_fixture.tables(spark)["task_events"]
     write_shards(te, scratch, "task_events", 3)
-    # the second layout: files named <table>-part-NNNNN-of-MMMMM beside the folder
+    # the second layout: files named <table>-part-NNNNN-of-MMMMM beside the folder (a made-up row)
     with gzip.open(os.path.join(scratch, "task_events-part-00007-of-00500.csv.gz"), "wt") as f:
         f.write("5,,9000000000001,3,,0,uZ,,1,,,,\n")
     got = scan_shards(spark, scratch, "task_events")
@@ -30,7 +30,7 @@ def test_csv_shards_round_trip_in_both_layouts(spark, scratch):
 
 
 def test_csv_shard_selection_reads_only_chosen_files(spark, scratch):
-    for shard, job in ((0, 1), (1, 2), (12, 3)):
+    for shard, job in ((0, 1), (1, 2), (12, 3)):  # made-up one-row shards
         with gzip.open(os.path.join(scratch, f"job_events-part-{shard:05d}-of-00500.csv.gz"), "wt") as f:
             f.write(f"0,,{job},0,u,1,n,l\n")
     got = scan_shards(spark, scratch, "job_events", shards=[0, 12, 99])

@@ -30,7 +30,7 @@ def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     probs: Sequence[float],
-    buckets: int = 4096,
+    buckets: int = 16384,
     max_passes: int = 64,
 ) -> dict[tuple[str, float], float | None]:
     """Exact ``ceil(p*n)``-th smallest value for every column and probability.
