@@ -1,5 +1,7 @@
 """Plan shape and laws on the small trace tables: no Python in the hot path, no pair blow-ups, pruned scans."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -10,7 +12,11 @@ from tracelens.tables import read_table
 
 
 def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan text as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.fixture(scope="module")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,29 +39,29 @@ def shard_paths(root: str, table: str, shards: Iterable[int] | None = None) -> l
 
 
 def scan_shards(spark: SparkSession, root: str, table: str, shards: Iterable[int] | None = None) -> DataFrame:
-    """Typed rows of a table's CSV shards (all shards, or the chosen shard numbers)."""
-    paths = shard_paths(root, table, shards)
-    df = (spark.read.schema(_read_schema(table)).option("header", False).option("mode", "PERMISSIVE")
-          .option("ignoreMissingFiles", True).csv(_existing(spark, paths)))
+    """Typed rows of a table's CSV shards (all shards, or the chosen shard numbers).
+
+    Each glob is resolved by the reader; a layout or shard with no file adds nothing.
+    """
+    reader = spark.read.schema(_read_schema(table)).option("header", False).option("mode", "PERMISSIVE")
+    found = []
+    for pattern in shard_paths(root, table, shards):
+        try:
+            found.append(reader.csv(pattern))
+        except AnalysisException:
+            continue
+    if not found:
+        df = spark.createDataFrame([], _read_schema(table))
+    else:
+        df = found[0]
+        for other in found[1:]:
+            df = df.unionByName(other)
     return df.select(*[
         F.col(n).cast("boolean").alias(n) if isinstance(t, T.BooleanType) else F.col(n)
         for n, t, _ in schemas.COLUMNS[table]
     ])
 
 
-def _existing(spark: SparkSession, patterns: list[str]) -> list[str]:
-    """Keep the glob patterns that match at least one file (a missing layout is not an error)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for p in patterns:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        found = path.getFileSystem(conf).globStatus(path)
-        if found is not None and len(found) > 0:
-            out.append(p)
-    return out or patterns[:1]
-
-
 def name_columns(df: DataFrame, names: list[str]) -> DataFrame:
     """Name positional columns (``_c0``, ``_c1``, ...); a wrong count raises."""
     if len(df.columns) != len(names):
