@@ -1,4 +1,4 @@
-"""The original analyses on the hand-made trace, against answers worked out by hand."""
+"""The core analyses on the hand-made trace, against answers worked out by hand."""
 
 import pytest
 

@@ -155,3 +155,13 @@ def test_incremental_ingest_restarts_without_loss_or_repeats(spark, scratch):
     expected = L.typed_rows(L.classify(lines), "task_events")
     assert_same_rows([tuple(r) for r in ing.rows().collect()], [tuple(r) for r in expected.collect()])
     assert ing.quarantined().count() == 1
+
+
+def test_state_table_ignores_an_unlogged_version(spark, scratch):
+    t = KeyedStateTable(spark, f"{scratch}/s", ["k"])
+    t.upsert(spark.createDataFrame([(1, 10)], "k int, v int"), batch_id=0)
+    # a write that stopped before its log entry: the folder exists, the log does not name it
+    spark.createDataFrame([(1, 99), (5, 5)], "k int, v int").write.parquet(f"{scratch}/s/v=1")
+    assert [tuple(r) for r in t.read().collect()] == [(1, 10)]
+    t.upsert(spark.createDataFrame([(2, 20)], "k int, v int"), batch_id=1)
+    assert sorted(tuple(r) for r in t.read().collect()) == [(1, 10), (2, 20)]

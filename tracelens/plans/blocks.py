@@ -1,4 +1,4 @@
-"""The building blocks of the original analyses, each run on the trace tables.
+"""The building blocks of the core analyses, each run on the trace tables.
 
 Every job here shows one operator on the tables it was used on: readers and
 sinks, filters and predicates, joins, aggregates, the first-rows window, sorts

@@ -1,7 +1,7 @@
 """Machine capacity: CPU distribution, lost capacity and initial machine rows.
 
-"Machines" in the distribution are machine event rows: nothing is deduplicated,
-as in the original analysis. The lost-capacity analysis sums the CPUs at each
+"Machines" in the distribution are machine event rows: nothing is deduplicated
+(``machine_count_by_cpus`` counts machines). The lost-capacity analysis sums the CPUs at each
 machine's first REMOVE against those at its first ADD, ignoring downtime,
 re-adds and later removals.
 """

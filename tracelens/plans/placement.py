@@ -1,7 +1,7 @@
 """Task placement: how many machines a job's task events name.
 
 ``unique_machines`` is a HyperLogLog++ estimate (relative standard deviation
-0.05) in the default form, as in the original analysis, and an exact distinct
+0.05) in the default form and an exact distinct
 count in the ``*_exact`` form. A job whose rows name no machine has 0 and can
 never be a single-machine job; a one-task job can.
 """

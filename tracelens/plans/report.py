@@ -1,4 +1,4 @@
-"""The combined report: all nine original analyses over one set of trace tables, each stored.
+"""The combined report: the nine core analyses over one set of trace tables, each stored.
 
 Each result table is written once to ``<out>/<analysis>``; the returned summary
 lists every stored table with its row count, read back from the stored copy.

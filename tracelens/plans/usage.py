@@ -3,8 +3,8 @@
 Usage rows are reduced per task, job or machine before any join with the event
 log: a busy task's measurements become one row, so joins stay one-to-one-ish
 and a hot job cannot blow a join up. ``completion_time_by_priority`` reports the
-mean length of measurement intervals that match a FINISH event (its name comes
-from the original analysis; it is not a task run time).
+mean length of measurement intervals that match a FINISH event (a measure of
+the sampling, not a task run time; ``run_time_by_priority`` gives run times).
 """
 
 from __future__ import annotations
