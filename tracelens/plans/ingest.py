@@ -92,7 +92,7 @@ def trace_ingest(shard_lines: DataFrame, out: str) -> DataFrame:
     )
 
 
-def _make_ingest_job(table: str):
+def _ingest_job_for(table: str):
     def job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
         return ingest_table(read_table(spark, folder, "shard_lines"), table, out or fresh_work_dir(spark, f"ingest_{table}"))
 
@@ -101,12 +101,12 @@ def _make_ingest_job(table: str):
     return job
 
 
-ingest_task_events_job = _make_ingest_job("task_events")
-ingest_job_events_job = _make_ingest_job("job_events")
-ingest_task_usage_job = _make_ingest_job("task_usage")
-ingest_machine_events_job = _make_ingest_job("machine_events")
-ingest_machine_attributes_job = _make_ingest_job("machine_attributes")
-ingest_task_constraints_job = _make_ingest_job("task_constraints")
+ingest_task_events_job = _ingest_job_for("task_events")
+ingest_job_events_job = _ingest_job_for("job_events")
+ingest_task_usage_job = _ingest_job_for("task_usage")
+ingest_machine_events_job = _ingest_job_for("machine_events")
+ingest_machine_attributes_job = _ingest_job_for("machine_attributes")
+ingest_task_constraints_job = _ingest_job_for("task_constraints")
 
 
 def ingest_selected_shards_job(spark: SparkSession, folder: str, shards: Iterable[int] = (0,)) -> DataFrame:
