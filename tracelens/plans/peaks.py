@@ -78,18 +78,23 @@ def _peak_intervals(task_usage: DataFrame, p: float, exact: bool) -> DataFrame:
     )
 
 
-def peak_eviction_matches(task_events: DataFrame, task_usage: DataFrame, p: float = 0.9,
-                          exact: bool = True) -> DataFrame:
-    """Each (machine, time) eviction covered by a peak: covering peak rows and evicted tasks."""
-    pts = _eviction_points(task_events).where(F.col("machine_id").isNotNull())
+def _matches(points: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Per covered (machine, time) point: covering peak rows and evicted tasks."""
     pairs = points_in_intervals(
-        pts, _peak_intervals(task_usage, p, exact), ["machine_id"], "time", "start_time", "end_time", FIVE_MINUTES
+        points.where(F.col("machine_id").isNotNull()), intervals,
+        ["machine_id"], "time", "start_time", "end_time", FIVE_MINUTES,
     )
     return pairs.groupBy("machine_id", "time").agg(
         F.sum("peak_rows").alias("covering_peaks"), F.max("evicted_tasks").alias("evicted_tasks")
     )
 
 
+def peak_eviction_matches(task_events: DataFrame, task_usage: DataFrame, p: float = 0.9,
+                          exact: bool = True) -> DataFrame:
+    """Each (machine, time) eviction covered by a peak: covering peak rows and evicted tasks."""
+    return _matches(_eviction_points(task_events), _peak_intervals(task_usage, p, exact))
+
+
 PEAK_EVICTION_MATCHES_SQL = """
 WITH c AS (SELECT cpu_rate AS x, row_number() OVER (ORDER BY cpu_rate) AS rn, count(*) OVER () AS n
            FROM task_usage WHERE cpu_rate IS NOT NULL),
@@ -121,7 +126,7 @@ def peak_evictions(task_events: DataFrame, task_usage: DataFrame, p: float = 0.9
                    exact: bool = False) -> DataFrame:
     """One row: all EVICT rows, distinct (machine, time) evictions inside a peak, and their share."""
     pts = _eviction_points(task_events)
-    hits = peak_eviction_matches(task_events, task_usage, p, exact).select(
+    hits = _matches(pts, _peak_intervals(task_usage, p, exact)).select(
         "machine_id", "time", F.lit(True).alias("hit")
     )
     flagged = pts.join(hits, ["machine_id", "time"], "left")
