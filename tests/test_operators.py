@@ -24,11 +24,12 @@ def brute_quantile(values, p):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.integers(-50, 50).map(lambda i: i / 4.0),
-                          st.floats(-1e6, 1e6, allow_nan=False)), min_size=0, max_size=60))
-def test_exact_quantiles_equal_sorted_position(spark, values):
+                          st.floats(-1e6, 1e6, allow_nan=False)), min_size=0, max_size=60),
+       st.sampled_from([3, 50, 10000, 10 ** 7]))
+def test_exact_quantiles_equal_sorted_position(spark, values, accuracy):
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(3)
     probs = [0.01, 0.5, 0.9, 0.99, 1.0]
-    got = exact_quantiles(df, ["x"], probs, buckets=4)
+    got = exact_quantiles(df, ["x"], probs, buckets=4, accuracy=accuracy)
     for p in probs:
         assert got[("x", p)] == brute_quantile(values, p)
 
