@@ -42,6 +42,13 @@ def test_scans_read_only_needed_columns(spark, folder):
     assert p.count("FileScan parquet") == 1
 
 
+def test_rates_and_lost_capacity_scan_once(spark, folder):
+    ev, me = read_table(spark, folder, "task_events"), read_table(spark, folder, "machine_events")
+    assert plan(workload.failure_rate(ev)).count("FileScan parquet") == 1
+    p = plan(capacity.lost_capacity(me))
+    assert p.count("FileScan parquet") == 1 and "Window" not in p
+
+
 def test_filters_reach_the_scan(spark, folder):
     ev = read_table(spark, folder, "task_events")
     p = plan(ev.where(F.col("event_type") == 2).select("machine_id"))

@@ -210,6 +210,7 @@ def constraint_eligible_machines(
     return tasks.join(per_set, "set_id").select(*TASK, "constraints", "eligible_machines")
 
 
+# Brute force over every (constrained task, in-service machine) pair: a check for small tables only.
 CONSTRAINT_ELIGIBLE_MACHINES_SQL = """
 WITH s AS (""" + MACHINE_ATTRIBUTE_STATE_SQL + """),
 r AS (SELECT *, CASE event_type WHEN 1 THEN 2 WHEN 2 THEN 1 WHEN 0 THEN 0 ELSE -1 END AS rk FROM machine_events),
