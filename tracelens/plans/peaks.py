@@ -21,8 +21,8 @@ from tracelens.functions import percentage, usage_window
 from tracelens.operators.breakdown import share_breakdown
 from tracelens.operators.quantiles import approx_quantile, exact_quantiles
 from tracelens.operators.range_join import points_in_intervals
-from tracelens.schemas import EVICT, FIVE_MINUTES, TIME_AFTER_TRACE
 from tracelens.plans.usage import machine_load_windows
+from tracelens.schemas import EVICT, FIVE_MINUTES, TIME_AFTER_TRACE
 from tracelens.session import ensure_rdd_checkpoint_dir
 from tracelens.tables import read_table
 
@@ -111,10 +111,8 @@ GROUP BY e.machine_id, e.time
 """
 
 
-_EXACT_PEAKS_SQL = RESOURCE_PEAKS_EXACT_SQL
-
 PEAK_EVICTION_PAIRS_SQL = """
-WITH p AS (SELECT machine_id, start_time, end_time, count(*) AS peak_rows FROM (""" + _EXACT_PEAKS_SQL + """)
+WITH p AS (SELECT machine_id, start_time, end_time, count(*) AS peak_rows FROM (""" + RESOURCE_PEAKS_EXACT_SQL + """)
            GROUP BY 1, 2, 3),
 e AS (SELECT DISTINCT machine_id, time FROM task_events WHERE event_type = 2 AND machine_id IS NOT NULL)
 SELECT e.machine_id, e.time, p.start_time, p.end_time, p.peak_rows
