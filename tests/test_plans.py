@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +95,24 @@ def test_estimates_within_their_bounds(spark, folder):
             lo = sum(1 for x in vals if x < v) + 1
             hi = sum(1 for x in vals if x <= v)
             assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
+
+
+def test_hot_job_is_spread_by_its_tasks_before_grouping(spark, folder):
+    ev, us = read_table(spark, folder, "task_events"), read_table(spark, folder, "task_usage")
+    assert re.search(r"hashpartitioning\(scheduling_class#\d+, job_id#\d+L, task_index#\d+",
+                     plan(workload.eviction_rate(ev)))
+    assert re.search(r"hashpartitioning\(job_id#\d+L, machine_id#\d+L", plan(placement.job_machine_spread(ev, exact=True)))
+    p = plan(usage.completion_time_by_priority(ev, us))
+    assert re.search(r"partial_count", p) and "job_id" in p
+
+
+def test_a_third_of_rows_in_one_job_gives_the_same_answer(spark):
+    rows = [(0, 7, t, 1 + t % 5, 2 if t % 9 == 0 else 1, t % 3) for t in range(600)]
+    rows += [(0, j, 0, 1, 2 if j % 4 == 0 else 1, j % 3) for j in range(1200)]
+    ev = spark.createDataFrame(rows, "time long, job_id long, task_index int, machine_id long, "
+                                     "event_type int, scheduling_class int")
+    got = {r[0]: r[1:] for r in workload.eviction_rate(ev).collect()}
+    for c in range(3):
+        mine = [r for r in rows if r[5] == c]
+        evicted = {(r[1], r[2]) for r in mine if r[4] == 2}
+        assert got[c][0] == len(mine) and got[c][1] == len(evicted)
