@@ -10,13 +10,19 @@ from tracelens.schemas import EVICT, TIME_AFTER_TRACE
 from tracelens.sources.state_table import KeyedStateTable
 
 
-def _run(writer, checkpoint: str, available_now: bool = True) -> None:
-    """Start a stream and, with ``available_now``, process what is there and stop."""
-    w = writer.option("checkpointLocation", checkpoint)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    q = w.start()
-    if available_now:
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def _run(writer, checkpoint: str, trigger: dict | None = None):
+    """Start a stream with ``trigger`` (default: process what is there, then stop).
+
+    With the default the call returns once the available input is processed;
+    with a continuing trigger (for example ``{"processingTime": "1 minute"}``)
+    it returns the running query, which ``spark.streams`` also lists.
+    """
+    trigger = trigger or AVAILABLE_NOW
+    q = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    if trigger == AVAILABLE_NOW:
         q.awaitTermination()
     return q
 
@@ -28,7 +34,7 @@ def _upserting(table: KeyedStateTable):
     return each
 
 
-def dedup_task_events(events: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def dedup_task_events(events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
     """Each distinct task event row once, however late its repeats arrive.
 
     ``dropDuplicates`` over all columns keeps every seen row in the state store
@@ -36,36 +42,40 @@ def dedup_task_events(events: DataFrame, out: str, checkpoint: str) -> DataFrame
     exactly once.
     """
     _run(events.dropDuplicates().writeStream.format("parquet").option("path", out).outputMode("append"),
-         checkpoint)
+         checkpoint, trigger)
     return events.sparkSession.read.schema(events.schema).parquet(out)
 
 
-def _updates_into(agg: DataFrame, keys: list[str], table_path: str, checkpoint: str) -> DataFrame:
+def _updates_into(agg: DataFrame, keys: list[str], table_path: str, checkpoint: str,
+                  trigger: dict | None) -> DataFrame:
     table = KeyedStateTable(agg.sparkSession, table_path, keys)
-    _run(agg.writeStream.outputMode("update").foreachBatch(_upserting(table)), checkpoint)
+    _run(agg.writeStream.outputMode("update").foreachBatch(_upserting(table)), checkpoint, trigger)
     out = table.read()
     return out if out is not None else agg.sparkSession.createDataFrame([], agg.schema)
 
 
-def eviction_counts_hourly(events: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
+def eviction_counts_hourly(events: DataFrame, table_path: str, checkpoint: str,
+                           trigger: dict | None = None) -> DataFrame:
     """EVICT rows per (trace hour, scheduling class), NULL class included; the end sentinel left out."""
     ev = events.where((F.col("event_type") == EVICT) & (F.col("time") != TIME_AFTER_TRACE))
     agg = ev.groupBy(hour_window("time").alias("window_start"), "scheduling_class").agg(
         F.count(F.lit(1)).alias("evictions"))
-    return _updates_into(agg, ["window_start", "scheduling_class"], table_path, checkpoint)
+    return _updates_into(agg, ["window_start", "scheduling_class"], table_path, checkpoint, trigger)
 
 
-def machine_load_windows(usage: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
+def machine_load_windows(usage: DataFrame, table_path: str, checkpoint: str,
+                         trigger: dict | None = None) -> DataFrame:
     """Summed task CPU and memory per machine and 5-minute window, as the batch analysis."""
     agg = usage.groupBy("machine_id", usage_window("start_time").alias("window_start")).agg(
         F.count(F.lit(1)).alias("usage_rows"),
         F.sum("cpu_rate").alias("cpu_rate_sum"),
         F.sum("canonical_memory_usage").alias("memory_sum"),
     )
-    return _updates_into(agg, ["machine_id", "window_start"], table_path, checkpoint)
+    return _updates_into(agg, ["machine_id", "window_start"], table_path, checkpoint, trigger)
 
 
-def job_status(job_events: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
+def job_status(job_events: DataFrame, table_path: str, checkpoint: str,
+               trigger: dict | None = None) -> DataFrame:
     """Each job's latest event (time, then largest type), row count, and user and class at it."""
     agg = job_events.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("events"),
@@ -75,10 +85,11 @@ def job_status(job_events: DataFrame, table_path: str, checkpoint: str) -> DataF
         "job_id", F.col("u.time").alias("last_time"), F.col("u.event_type").alias("last_event_type"),
         "events", F.col("u.user").alias("user"), F.col("c.scheduling_class").alias("scheduling_class"),
     )
-    return _updates_into(agg, ["job_id"], table_path, checkpoint)
+    return _updates_into(agg, ["job_id"], table_path, checkpoint, trigger)
 
 
-def eviction_bursts(events: DataFrame, table_path: str, checkpoint: str, threshold: int = 3) -> DataFrame:
+def eviction_bursts(events: DataFrame, table_path: str, checkpoint: str, threshold: int = 3,
+                    trigger: dict | None = None) -> DataFrame:
     """Machine-hours with at least ``threshold`` EVICT rows, with their distinct evicted tasks.
 
     The stream keeps per-(machine, hour, task) eviction counts; each batch
@@ -102,7 +113,7 @@ def eviction_bursts(events: DataFrame, table_path: str, checkpoint: str, thresho
             F.sum("rows").alias("evictions"), F.count(F.lit(1)).alias("evicted_tasks"))
         flagged.upsert(sums.where(F.col("evictions") >= threshold), batch_id)
 
-    _run(per_task.writeStream.outputMode("update").foreachBatch(each), checkpoint)
+    _run(per_task.writeStream.outputMode("update").foreachBatch(each), checkpoint, trigger)
     out = flagged.read()
     if out is None:
         return spark.createDataFrame([], "machine_id bigint, window_start bigint, evictions bigint, evicted_tasks bigint")
