@@ -101,7 +101,8 @@ def test_hot_job_is_spread_by_its_tasks_before_grouping(spark, folder):
     ev, us = read_table(spark, folder, "task_events"), read_table(spark, folder, "task_usage")
     assert re.search(r"hashpartitioning\(scheduling_class#\d+, job_id#\d+L, task_index#\d+",
                      plan(workload.eviction_rate(ev)))
-    assert re.search(r"hashpartitioning\(job_id#\d+L, machine_id#\d+L", plan(placement.job_machine_spread(ev, exact=True)))
+    spread = plan(placement.job_machine_spread(ev, exact=True))
+    assert re.search(r"hashpartitioning\(job_id#\d+L, machine_id#\d+L", spread)
     p = plan(usage.completion_time_by_priority(ev, us))
     assert re.search(r"partial_count", p) and "job_id" in p
 

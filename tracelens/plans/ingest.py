@@ -94,7 +94,8 @@ def trace_ingest(shard_lines: DataFrame, out: str) -> DataFrame:
 
 def _ingest_job_for(table: str):
     def job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-        return ingest_table(read_table(spark, folder, "shard_lines"), table, out or fresh_work_dir(spark, f"ingest_{table}"))
+        lines = read_table(spark, folder, "shard_lines")
+        return ingest_table(lines, table, out or fresh_work_dir(spark, f"ingest_{table}"))
 
     job.__name__ = f"ingest_{table}_job"
     job.__doc__ = f"Ingest the {table} shard lines of a folder's shard_lines table."
@@ -138,7 +139,8 @@ def _duck_checks(table: str) -> tuple[str, str, str]:
         elif isinstance(t, T.IntegerType):
             vals.append(f"({f} = '' OR (regexp_full_match({f}, '-?[0-9]+') AND TRY_CAST({f} AS INTEGER) IS NOT NULL))")
         elif isinstance(t, T.DoubleType):
-            vals.append(f"({f} = '' OR regexp_full_match({f}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))")
+            decimal = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+            vals.append(f"({f} = '' OR regexp_full_match({f}, '{decimal}'))")
         elif isinstance(t, T.BooleanType):
             vals.append(f"{f} IN ('', '0', '1')")
     return f"len(f) = {len(cols)}", mand, " AND ".join(vals) or "true"
@@ -190,7 +192,8 @@ QUARANTINE_LINES_SQL = (
 INGEST_AUDIT_SQL = (
     f"WITH c AS ({CLASSIFIED_LINES_SQL}) SELECT file, min(tn) AS table_name,"
     " TRY_CAST(regexp_extract(file, 'part-([0-9]+)', 1) AS INTEGER) AS shard, count(*) AS lines,"
-    " count(*) FILTER (WHERE status = 'blank') AS blank_lines, count(*) FILTER (WHERE status = 'valid') AS parsed_lines,"
+    " count(*) FILTER (WHERE status = 'blank') AS blank_lines,"
+    " count(*) FILTER (WHERE status = 'valid') AS parsed_lines,"
     " count(*) FILTER (WHERE status NOT IN ('blank', 'valid')) AS rejected_lines FROM c GROUP BY file"
 )
 

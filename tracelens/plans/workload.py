@@ -1,6 +1,7 @@
 """Workload mix, eviction and failure rates, and per-entity counts from the job and task logs.
 
-The class analyses count **event rows**, not jobs or tasks; the ``*_distinct`` variants give the per-entity reading. Eviction
+The class analyses count **event rows**, not jobs or tasks; the ``*_distinct``
+variants give the per-entity reading. Eviction
 rate counts distinct evicted tasks over all event rows of a class, failure
 rate counts FAIL rows; for the NULL class both numerators are 0.
 

@@ -116,5 +116,6 @@ def eviction_bursts(events: DataFrame, table_path: str, checkpoint: str, thresho
     _run(per_task.writeStream.outputMode("update").foreachBatch(each), checkpoint, trigger)
     out = flagged.read()
     if out is None:
-        return spark.createDataFrame([], "machine_id bigint, window_start bigint, evictions bigint, evicted_tasks bigint")
+        return spark.createDataFrame(
+            [], "machine_id bigint, window_start bigint, evictions bigint, evicted_tasks bigint")
     return out
