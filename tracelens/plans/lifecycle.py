@@ -332,13 +332,13 @@ def run_time_by_priority(task_events: DataFrame) -> DataFrame:
     """Per priority of the SCHEDULE row: runs, finished runs, mean and max run time.
 
     A run lasts from a SCHEDULE row to the task's first terminal row (EVICT to
-    LOST) at or after it and before its next placement.
+    LOST) at or after it and before its next placement. Runs are the distinct
+    SCHEDULE rows; the ends need only the distinct (task, time, kind) tuples.
     """
-    ev = task_events.distinct()
-    runs = ev.where(F.col("event_type") == SCHEDULE).select(*TASK, "time", "priority")
+    runs = task_events.where(F.col("event_type") == SCHEDULE).distinct().select(*TASK, "time", "priority")
     starts = runs.select(*TASK, "time").distinct()
-    ends = ev.where(F.col("event_type").between(EVICT, LOST)).select(
-        *TASK, "time", (F.col("event_type") == FINISH).alias("flag"))
+    ends = task_events.where(F.col("event_type").between(EVICT, LOST)).select(
+        *TASK, "time", (F.col("event_type") == FINISH).alias("flag")).distinct()
     done = _owned_ends(starts, ends).where(F.col("end") != TIME_AFTER_TRACE)
     j = runs.join(done, [runs["job_id"] == done["job_id"], runs["task_index"] == done["task_index"],
                          runs["time"] == done["start"]])
@@ -374,10 +374,10 @@ GROUP BY s.priority
 
 def pending_time_by_class(task_events: DataFrame) -> DataFrame:
     """Per class of the SUBMIT row: placed and unplaced submits, mean and max wait to placement."""
-    ev = task_events.distinct()
-    subs = ev.where(F.col("event_type") == SUBMIT).select(*TASK, "time", "scheduling_class")
+    subs = task_events.where(F.col("event_type") == SUBMIT).distinct().select(*TASK, "time", "scheduling_class")
     starts = subs.select(*TASK, "time").distinct()
-    ends = ev.where(F.col("event_type") == SCHEDULE).select(*TASK, "time", F.lit(False).alias("flag"))
+    ends = task_events.where(F.col("event_type") == SCHEDULE).select(
+        *TASK, "time", F.lit(False).alias("flag")).distinct()
     placed = _owned_ends(starts, ends)
     j = subs.where(~F.col("time").isin(0, TIME_AFTER_TRACE)).join(
         placed, [subs["job_id"] == placed["job_id"], subs["task_index"] == placed["task_index"],

@@ -383,11 +383,14 @@ def usage_measurement_gaps(task_usage: DataFrame) -> DataFrame:
 
     Distinct rows with ``end_time >= start_time`` are ordered by start per
     (job, task, machine); a gap precedes a row whose start lies after the
-    largest end seen so far. The window is per task and machine, whose rows are
-    bounded by the 5-minute measurement grid.
+    largest end seen so far. Rows that repeat an interval never open a gap, so
+    only the distinct (task, machine, interval) tuples are shuffled, not whole
+    rows. The window is per task and machine, whose rows are bounded by the
+    5-minute measurement grid.
     """
     keys = [*TASK, "machine_id"]
-    rows = task_usage.distinct().where(F.col("end_time") >= F.col("start_time")).select(*keys, "start_time", "end_time")
+    rows = (task_usage.where(F.col("end_time") >= F.col("start_time"))
+            .select(*keys, "start_time", "end_time").distinct())
     w = Window.partitionBy(*keys).orderBy("start_time", "end_time").rowsBetween(Window.unboundedPreceding, -1)
     seen = rows.withColumn("gap_start", F.max("end_time").over(w))
     return seen.where(F.col("start_time") > F.col("gap_start")).select(
