@@ -447,12 +447,15 @@ def task_resubmission_delay(task_events: DataFrame) -> DataFrame:
     Over distinct rows; a SUBMIT at the same time as the eviction or failure
     counts (delay 0). The walk is per task, ordered by time.
     """
-    ev = task_events.distinct()
-    order = F.when(F.col("event_type").isin(EVICT, FAIL), 0).otherwise(1)
-    w = (Window.partitionBy(*TASK).orderBy("time", "o").rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    walked = ev.withColumn("o", order).withColumn(
-        "next_submit", F.min(F.when(F.col("event_type") == SUBMIT, F.col("time"))).over(w))
-    hit = walked.where(F.col("event_type").isin(EVICT, FAIL))
+    hits = (task_events.where(F.col("event_type").isin(EVICT, FAIL)).distinct()
+            .select(*TASK, "time", "event_type", "scheduling_class", F.lit(0).alias("o")))
+    submits = (task_events.where(F.col("event_type") == SUBMIT).select(*TASK, "time").distinct()
+               .select(*TASK, "time", F.lit(SUBMIT).alias("event_type"),
+                       F.lit(None).cast("int").alias("scheduling_class"), F.lit(1).alias("o")))
+    w = Window.partitionBy(*TASK).orderBy("time", "o").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    walked = hits.unionByName(submits).withColumn(
+        "next_submit", F.min(F.when(F.col("o") == 1, F.col("time"))).over(w))
+    hit = walked.where(F.col("o") == 0)
     delay = F.col("next_submit") - F.col("time")
     return hit.groupBy("scheduling_class", "event_type").agg(
         F.count(F.lit(1)).alias("events"),
