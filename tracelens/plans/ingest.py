@@ -128,7 +128,7 @@ def trace_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL for the ingest rules (DuckDB). Each names the checks in the same order.
-def _duck_checks(table: str) -> tuple[str, str, str]:
+def _duck_line_checks(table: str) -> tuple[str, str, str]:
     cols = schemas.COLUMNS[table]
     mand = " AND ".join(f"f[{i + 1}] <> ''" for i, (_, _, m) in enumerate(cols) if m) or "true"
     vals = []
@@ -149,7 +149,7 @@ def _duck_checks(table: str) -> tuple[str, str, str]:
 def _duck_status() -> str:
     parts = ["CASE WHEN text = '' THEN 'blank'"]
     for t in schemas.TABLES:
-        c, m, v = _duck_checks(t)
+        c, m, v = _duck_line_checks(t)
         parts.append(f" WHEN tn = '{t}' AND NOT ({c}) THEN 'field_count'"
                      f" WHEN tn = '{t}' AND NOT ({m}) THEN 'missing_mandatory'"
                      f" WHEN tn = '{t}' AND NOT ({v}) THEN 'bad_value'")

@@ -51,7 +51,7 @@ def _field_ok(f: Column, dtype: T.DataType) -> Column:
     return F.lit(True)
 
 
-def _checks(table: str, fields: Column) -> tuple[Column, Column, Column]:
+def _line_checks(table: str, fields: Column) -> tuple[Column, Column, Column]:
     cols = schemas.COLUMNS[table]
     count_ok = F.size(fields) == len(cols)
     mandatory_ok = F.lit(True)
@@ -70,7 +70,7 @@ def status(table_name: Column, text: Column, tables=schemas.TABLES) -> Column:
     s = F.when(text == "", F.lit(BLANK))
     known = F.lit(False)
     for t in tables:
-        count_ok, mandatory_ok, values_ok = _checks(t, fields)
+        count_ok, mandatory_ok, values_ok = _line_checks(t, fields)
         here = table_name == t
         known = known | here
         s = (s.when(here & ~count_ok, F.lit("field_count"))
