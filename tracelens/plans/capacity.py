@@ -163,24 +163,39 @@ def cpu_distribution_job(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def cpu_distribution_preview_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ``n`` rows of the distribution by capacity, NULL first, over the trace tables in ``folder``."""
     return cpu_distribution_preview(read_table(spark, folder, "machine_events"))
 
 
 def lost_capacity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: CPUs at first ADD, CPUs at first REMOVE, and the lost percentage.
+
+    Reads the trace tables in ``folder``.
+    """
     return lost_capacity(read_table(spark, folder, "machine_events"))
 
 
 def lost_capacity_breakdown_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Two rows behind the lost-capacity chart: available and lost CPU, with shares.
+
+    Reads the trace tables in ``folder``.
+    """
     return lost_capacity_breakdown(read_table(spark, folder, "machine_events"))
 
 
 def machine_initial_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ADD row at its machine's earliest ADD time, over the trace tables in ``folder``."""
     return initial_rows(read_table(spark, folder, "machine_events"))
 
 
 def machine_count_by_cpus_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct machines per CPU capacity at their first ADD, over the trace tables in ``folder``."""
     return machine_count_by_cpus(read_table(spark, folder, "machine_events"))
 
 
 def capacity_by_platform_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Machines and initial CPU and memory per platform, over distinct initial rows.
+
+    Reads the trace tables in ``folder``.
+    """
     return capacity_by_platform(read_table(spark, folder, "machine_events"))

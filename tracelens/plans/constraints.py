@@ -234,16 +234,28 @@ def machine_attribute_state_job(spark: SparkSession, folder: str, state_path: st
 
 
 def attribute_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per attribute: machines having it, distinct values, and whether all values are integers.
+
+    Reads the trace tables in ``folder``.
+    """
     return attribute_coverage(read_table(spark, folder, "machine_attributes"))
 
 
 def placement_constraint_violations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """SCHEDULE placements on machines failing at least one of the task's constraints.
+
+    Reads the trace tables in ``folder``.
+    """
     return placement_constraint_violations(
         read_table(spark, folder, "task_events"), read_table(spark, folder, "task_constraints"),
         read_table(spark, folder, "machine_attributes"))
 
 
 def constraint_eligible_machines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per constrained task: its distinct constraints and the in-service machines meeting all of them.
+
+    Reads the trace tables in ``folder``.
+    """
     return constraint_eligible_machines(
         read_table(spark, folder, "task_constraints"), read_table(spark, folder, "machine_attributes"),
         read_table(spark, folder, "machine_events"))

@@ -111,19 +111,23 @@ ingest_task_constraints_job = _ingest_job_for("task_constraints")
 
 
 def ingest_selected_shards_job(spark: SparkSession, folder: str, shards: Iterable[int] = (0,)) -> DataFrame:
+    """Typed task_events rows of the chosen shard numbers only (shard 0 by default)."""
     return ingest_selected_shards(read_table(spark, folder, "shard_lines"), fresh_work_dir(spark, "ingest_shards"),
                                   shards)
 
 
 def quarantine_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-blank shard line failing its table's rules, with its first reason, stored."""
     return quarantine_lines(read_table(spark, folder, "shard_lines"), fresh_work_dir(spark, "quarantine"))
 
 
 def ingest_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shard file: lines read, blank, parsed and rejected, stored as an audit table."""
     return ingest_audit(read_table(spark, folder, "shard_lines"), fresh_work_dir(spark, "ingest_audit"))
 
 
 def trace_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest all shard lines into six typed tables, quarantine and audit; counts per table."""
     return trace_ingest(read_table(spark, folder, "shard_lines"), fresh_work_dir(spark, "trace_ingest"))
 
 

@@ -416,10 +416,15 @@ def machine_current_state_job(spark: SparkSession, folder: str, state_path: str
 
 
 def machine_downtime_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine: distinct REMOVE times and total time removed within the trace.
+
+    Reads the trace tables in ``folder``.
+    """
     return machine_downtime(read_table(spark, folder, "machine_events"))
 
 
 def cluster_capacity_timeline_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Machines in service and their summed CPU and memory at every trace hour, over the trace tables in ``folder``."""
     return cluster_capacity_timeline(read_table(spark, folder, "machine_events"))
 
 
@@ -430,14 +435,26 @@ def task_final_state_job(spark: SparkSession, folder: str, state_path: str | Non
 
 
 def task_attempts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per task, distinct rows of each lifecycle event and distinct placement machines.
+
+    Reads the trace tables in ``folder``.
+    """
     return task_attempts(read_table(spark, folder, "task_events"))
 
 
 def run_time_by_priority_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per priority of the SCHEDULE row: runs, finished runs, mean and max run time.
+
+    Reads the trace tables in ``folder``.
+    """
     return run_time_by_priority(read_table(spark, folder, "task_events"))
 
 
 def pending_time_by_class_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per class of the SUBMIT row: placed and unplaced submits, mean and max wait to placement.
+
+    Reads the trace tables in ``folder``.
+    """
     return pending_time_by_class(read_table(spark, folder, "task_events"))
 
 
@@ -478,4 +495,8 @@ FROM h GROUP BY 1, 2
 
 
 def task_resubmission_delay_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per class and kind (EVICT or FAIL): events, those followed by a new SUBMIT, mean and max delay.
+
+    Reads the trace tables in ``folder``.
+    """
     return task_resubmission_delay(read_table(spark, folder, "task_events"))

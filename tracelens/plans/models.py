@@ -103,8 +103,16 @@ def held_out_auc(scored: DataFrame) -> float | None:
 
 
 def task_usage_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every task with its resource profile and a k-means cluster of standardized profiles.
+
+    Reads the trace tables in ``folder``.
+    """
     return task_usage_clusters(read_table(spark, folder, "task_usage"))
 
 
 def eviction_risk_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every task with its eviction label, learned eviction probability and train/test split.
+
+    Reads the trace tables in ``folder``.
+    """
     return eviction_risk_model(read_table(spark, folder, "task_events"))

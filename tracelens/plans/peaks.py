@@ -225,28 +225,47 @@ def _us(spark, folder):
 
 
 def resource_peaks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Machine and interval of every peak usage row (repeats kept), over the trace tables in ``folder``."""
     return resource_peaks(_us(spark, folder))
 
 
 def resource_peaks_exact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Peak usage rows by the exact 90th percentiles of CPU rate and memory use."""
     return resource_peaks(_us(spark, folder), exact=True)
 
 
 def peak_evictions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: all EVICT rows, distinct (machine, time) evictions inside a peak, and their share.
+
+    Reads the trace tables in ``folder``.
+    """
     return peak_evictions(_ev(spark, folder), _us(spark, folder))
 
 
 def peak_evictions_exact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Evictions inside a peak on their machine, peaks by exact thresholds."""
     return peak_evictions(_ev(spark, folder), _us(spark, folder), exact=True)
 
 
 def peak_eviction_matches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each (machine, time) eviction covered by a peak: covering peak rows and evicted tasks.
+
+    Reads the trace tables in ``folder``.
+    """
     return peak_eviction_matches(_ev(spark, folder), _us(spark, folder))
 
 
 def peak_eviction_breakdown_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Two rows behind the peak-eviction chart: evictions during peaks and the others.
+
+    Reads the trace tables in ``folder``.
+    """
     return peak_eviction_breakdown(_ev(spark, folder), _us(spark, folder))
 
 
 def machine_peak_evictions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Evictions while their machine's 5-minute summed CPU load is in the top tenth of windows.
+
+    Reads the trace tables in ``folder``.
+    """
     return machine_peak_evictions(_ev(spark, folder), _us(spark, folder))

@@ -54,16 +54,23 @@ FROM j
 
 
 def job_machine_spread_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job: event rows and the (estimated or exact) distinct non-NULL machines.
+
+    Reads the trace tables in ``folder``.
+    """
     return job_machine_spread(read_table(spark, folder, "task_events"))
 
 
 def job_machine_spread_exact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job: event rows and the exact count of distinct machines named."""
     return job_machine_spread(read_table(spark, folder, "task_events"), exact=True)
 
 
 def single_machine_jobs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: jobs on exactly one machine, all jobs, and the percentage, over the trace tables in ``folder``."""
     return single_machine_jobs(read_table(spark, folder, "task_events"))
 
 
 def single_machine_jobs_exact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs whose events name exactly one distinct machine, counted exactly."""
     return single_machine_jobs(read_table(spark, folder, "task_events"), exact=True)

@@ -47,4 +47,5 @@ def trace_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 
 def trace_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run and store the nine core analyses; one summary row per stored table."""
     return trace_report(spark, folder, fresh_work_dir(spark, "trace_report"))

@@ -413,70 +413,117 @@ def _usage(spark, folder):
 
 
 def request_usage_correlation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlations over every (event row, usage row) pair of the same task.
+
+    Reads the trace tables in ``folder``.
+    """
     return request_usage_correlation(read_table(spark, folder, "task_events"), _usage(spark, folder))
 
 
 def completion_time_by_priority_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean usage-interval length over (FINISH row, usage row) pairs on the same task and machine.
+
+    Reads the trace tables in ``folder``.
+    """
     return completion_time_by_priority(read_table(spark, folder, "task_events"), _usage(spark, folder))
 
 
 def job_usage_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job: usage rows, distinct tasks and machines, CPU seconds, mean and peak memory.
+
+    Reads the trace tables in ``folder``.
+    """
     return job_usage_summary(_usage(spark, folder))
 
 
 def top_cpu_jobs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` jobs with most CPU seconds (ties by job id), with their owner, over the trace tables in ``folder``."""
     return top_cpu_jobs(_usage(spark, folder), read_table(spark, folder, "job_events"))
 
 
 def task_request_vs_usage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per task with usage: largest requests against mean and peak measured use, over the trace tables in ``folder``."""
     return task_request_vs_usage(read_table(spark, folder, "task_events"), _usage(spark, folder))
 
 
 def usage_by_priority_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean measured CPU and memory per task priority (a task's largest priority).
+
+    Reads the trace tables in ``folder``.
+    """
     return usage_by_priority(read_table(spark, folder, "task_events"), _usage(spark, folder))
 
 
 def cpi_by_platform_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean cycles and memory accesses per instruction, per platform of the measured machine.
+
+    Reads the trace tables in ``folder``.
+    """
     return cpi_by_platform(_usage(spark, folder), read_table(spark, folder, "machine_events"))
 
 
 def user_resource_usage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job owner: jobs with usage, CPU seconds and mean memory, over the trace tables in ``folder``."""
     return user_resource_usage(_usage(spark, folder), read_table(spark, folder, "job_events"))
 
 
 def usage_quantiles_exact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact 50th, 90th and 99th percentiles (value at position ceil(p*n)) of three metrics.
+
+    Reads the trace tables in ``folder``.
+    """
     return usage_quantiles_exact(_usage(spark, folder))
 
 
 def usage_quantiles_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated 50th, 90th and 99th percentiles (rank error at most n/accuracy).
+
+    Reads the trace tables in ``folder``.
+    """
     return usage_quantiles_approx(_usage(spark, folder))
 
 
 def machine_cpu_quantiles_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine: non-NULL CPU rates and their estimated median and 90th percentile.
+
+    Reads the trace tables in ``folder``.
+    """
     return machine_cpu_quantiles_approx(_usage(spark, folder))
 
 
 def machine_job_diversity_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine: usage rows and estimated distinct jobs and tasks (never above the rows).
+
+    Reads the trace tables in ``folder``.
+    """
     return machine_job_diversity_approx(_usage(spark, folder))
 
 
 def heavy_jobs_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` jobs with most usage rows and their row counts, over the trace tables in ``folder``."""
     return heavy_jobs_approx(_usage(spark, folder))
 
 
 def distinct_users_per_hour_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trace hour: event rows with a user, and the estimated distinct users, over the trace tables in ``folder``."""
     return distinct_users_per_hour_approx(read_table(spark, folder, "task_events"))
 
 
 def machine_load_windows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed task CPU and memory per machine and 5-minute measurement window, over the trace tables in ``folder``."""
     return machine_load_windows(_usage(spark, folder))
 
 
 def machine_overload_windows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Machine windows whose summed CPU rate exceeds the machine's initial CPU capacity.
+
+    Reads the trace tables in ``folder``.
+    """
     return machine_overload_windows(_usage(spark, folder), read_table(spark, folder, "machine_events"))
 
 
 def usage_measurement_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches with no measurement of a task on a machine, over the trace tables in ``folder``."""
     return usage_measurement_gaps(_usage(spark, folder))
 
 
@@ -534,4 +581,8 @@ MACHINE_UTILIZATION_BY_HOUR_SQL = _utilization_sql()
 
 
 def machine_utilization_by_hour_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trace hour: mean CPU and memory in use by tasks against the capacity in service.
+
+    Reads the trace tables in ``folder``.
+    """
     return machine_utilization_by_hour(_usage(spark, folder), read_table(spark, folder, "machine_events"))

@@ -366,60 +366,90 @@ def _events(spark, folder):
 
 
 def jobs_by_class_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Job event rows per scheduling class, over the trace tables in ``folder``."""
     return jobs_by_class(read_table(spark, folder, "job_events"))
 
 
 def tasks_by_class_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Task event rows per scheduling class, over the trace tables in ``folder``."""
     return tasks_by_class(_events(spark, folder))
 
 
 def eviction_rate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct evicted tasks as a percentage of all event rows, per class, over the trace tables in ``folder``."""
     return eviction_rate(_events(spark, folder))
 
 
 def failure_rate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """FAIL rows as a percentage of all event rows, per class, over the trace tables in ``folder``."""
     return failure_rate(_events(spark, folder))
 
 
 def class_rate_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per class with both counts, both rates and their percent labels, over the trace tables in ``folder``."""
     return class_rate_report(_events(spark, folder))
 
 
 def jobs_by_class_distinct_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct jobs with a row of each class (a job may count under several), over the trace tables in ``folder``."""
     return jobs_by_class_distinct(read_table(spark, folder, "job_events"))
 
 
 def tasks_by_class_distinct_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct tasks and jobs with a row of each class, over the trace tables in ``folder``."""
     return tasks_by_class_distinct(_events(spark, folder))
 
 
 def event_type_mix_by_class_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per (class, event type) with the type's share of its class, over the trace tables in ``folder``."""
     return event_type_mix_by_class(_events(spark, folder))
 
 
 def evictions_by_priority_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per priority: distinct tasks, EVICT rows, distinct evicted tasks and their share.
+
+    Reads the trace tables in ``folder``.
+    """
     return evictions_by_priority(_events(spark, folder))
 
 
 def user_workload_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: distinct jobs and tasks, event rows, evictions, failures, requested CPU.
+
+    Reads the trace tables in ``folder``.
+    """
     return user_workload_summary(_events(spark, folder))
 
 
 def tasks_per_job_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many jobs have each number of distinct tasks, over the trace tables in ``folder``."""
     return tasks_per_job_histogram(_events(spark, folder))
 
 
 def top_failing_machines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` machines with most FAIL rows (ties by machine id), with distinct failed tasks.
+
+    Reads the trace tables in ``folder``.
+    """
     return top_failing_machines(_events(spark, folder))
 
 
 def machine_task_spread_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine: SCHEDULE rows, distinct jobs and tasks, EVICT and FAIL rows, over the trace tables in ``folder``."""
     return machine_task_spread(_events(spark, folder))
 
 
 def job_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs per (class, final outcome); the outcome is the latest terminal event, else 'running'.
+
+    Reads the trace tables in ``folder``.
+    """
     return job_outcomes(read_table(spark, folder, "job_events"))
 
 
 def job_duration_by_class_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per class: jobs, mean and max time from earliest SUBMIT to the first terminal row after it.
+
+    Reads the trace tables in ``folder``.
+    """
     return job_duration_by_class(read_table(spark, folder, "job_events"))
