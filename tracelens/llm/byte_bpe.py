@@ -31,7 +31,7 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: every context: a word with the space before it, or white space.
 STRETCHES = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 #: A task remembers the ids of so many different stretches before it starts afresh; this bounds its memory.
-REMEMBERED_STRETCHES = 500_000
+REMEMBERED_STRETCHES = 300_000
 #: Texts are encoded in blocks of about so many characters.
 BLOCK_CHARACTERS = 2_000_000
 #: Byte b is written as the character with this code point plus b: none of them is white space.
@@ -179,6 +179,13 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents as token ids: ``doc_id``, ``n_tokens``, ``token_ids`` and ``text``, decoded from the ids."""
+    vocabulary = read_vocabulary(vocabulary_path())
+    return decode_ids(encode_texts(docs, vocabulary), vocabulary).select(
+        "doc_id", "n_tokens", "token_ids", F.col("decoded").cast("string").alias("text"))
+
+
 def encoded_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again: token count and the digests of ids and bytes."""
     vocabulary = read_vocabulary(vocabulary_path())
