@@ -68,7 +68,7 @@ def test_points_in_intervals_equals_brute_force(spark):
     intervals += [(1, 0, 300), (1, 300, 600), (2, 500, 100), (None, 0, 10)]  # swapped and NULL-keyed rows
     p = spark.createDataFrame(points, "k long, t long")
     iv = spark.createDataFrame(intervals, "k long, s long, e long")
-    got = sorted(tuple(r) for r in points_in_intervals(p, iv, ["k"], "t", "s", "e", 300, max_buckets=2)
+    got = sorted(tuple(r) for r in points_in_intervals(p, iv, ["k"], "t", "s", "e", 300)
                  .select("k", "t", "s", "e").collect())
     assert got == brute_pairs([x for x in points if x[0] is not None], intervals)
 

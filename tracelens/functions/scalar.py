@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tracelens.schemas import FIVE_MINUTES, HOUR, USAGE_GRID_ORIGIN
 
 # An optional '-' followed by ASCII digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 # Optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -23,8 +23,11 @@ def _col(c) -> Column:
 
 
 def percentage(part, total) -> Column:
-    """``part / total * 100`` as a double; NULL when total is 0 or NULL."""
-    return F.try_divide(_col(part).cast("double"), _col(total).cast("double")) * F.lit(100.0)
+    """``100 * part / total`` as a double; NULL when total is 0 or NULL.
+
+    Multiplying first keeps shares such as 23 of 160 exact, so that a half in a label rounds up.
+    """
+    return F.try_divide(_col(part).cast("double") * F.lit(100.0), _col(total).cast("double"))
 
 
 def format_percent(value, digits: int = 2) -> Column:

@@ -30,6 +30,7 @@ def _per_key(df: DataFrame, keys: Sequence[str], cols: Sequence[str], prefix: st
     aggs = [F.count(F.lit(1)).alias(f"{prefix}_n")]
     for c in cols:
         aggs.append(F.avg(c).alias(f"{prefix}_mean_{c}"))
+        aggs += [F.min(c).alias(f"{prefix}_min_{c}"), F.max(c).alias(f"{prefix}_max_{c}")]
         aggs.append((F.var_pop(c) * F.count(F.lit(1))).alias(f"{prefix}_m2_{c}"))
     return df.groupBy(*keys).agg(*aggs)
 
@@ -65,8 +66,9 @@ def paired_correlations(
         sxy = F.sum(F.col("l_n") * dx * F.col("r_n") * dy)
         sxx = F.sum(F.col("r_n") * (F.col(f"l_m2_{lc}") + F.col("l_n") * dx * dx))
         syy = F.sum(F.col("l_n") * (F.col(f"r_m2_{rc}") + F.col("r_n") * dy * dy))
-        varies_x = (F.max(f"l_mean_{lc}") > F.min(f"l_mean_{lc}")) | (F.max(f"l_m2_{lc}") > 0)
-        varies_y = (F.max(f"r_mean_{rc}") > F.min(f"r_mean_{rc}")) | (F.max(f"r_m2_{rc}") > 0)
+        # by raw values: means of equal values may differ in the last digit
+        varies_x = F.max(f"l_max_{lc}") > F.min(f"l_min_{lc}")
+        varies_y = F.max(f"r_max_{rc}") > F.min(f"r_min_{rc}")
         corr = F.when(
             (n_total >= 2) & varies_x & varies_y & (sxx > 0) & (syy > 0),
             sxy / F.sqrt(sxx * syy),

@@ -2,12 +2,11 @@
 
 An equi-join on the key alone with the range as a residual test compares every
 point with every interval of the key, which grows with the square of a busy
-key. Intervals here are short (usage measurements follow a 5-minute grid), so
-each interval is copied to the fixed-width time buckets it touches and the join
-key gains the bucket: a point meets only the intervals of its own bucket. The
-rare interval spanning more than ``max_buckets`` buckets is joined on the key
-alone, so the result stays exact for any interval length. An interval with
-``end < start`` matches nothing.
+key. Here an interval belongs to the narrowest of a few width classes that is at
+least as long as it is, each four times as wide as the one before, and is copied
+to the buckets of that width it touches, which are two at most. A point is copied
+once per class and meets only intervals of its own bucket, whatever their length.
+An interval with ``end < start`` matches nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BUCKET = "_bucket"
+_CLASS, _BUCKET = "_class", "_bucket"
+_LONGEST = 1 << 63
 
 
 def points_in_intervals(
@@ -28,24 +28,24 @@ def points_in_intervals(
     start: str,
     end: str,
     bucket_width: int,
-    max_buckets: int = 4,
+    how: str = "inner",
 ) -> DataFrame:
     """All (point, interval) pairs with equal keys and ``start <= time <= end``.
 
-    Output holds the point's columns and the interval's columns (keys once).
+    Output holds the point's columns and the interval's columns (keys once). With ``how`` "left",
+    every point also has rows without an interval.
     """
-    keys = list(keys)
-    w = F.lit(bucket_width)
-    iv = intervals.where(F.col(start) <= F.col(end))
-    first_b = F.floor(F.col(start) / w)
-    last_b = F.floor(F.col(end) / w)
-    nb = last_b - first_b + F.lit(1)
-    short = iv.where(nb <= F.lit(max_buckets)).withColumn(
-        _BUCKET, F.explode(F.sequence(first_b, last_b))
-    )
-    long_ = iv.where(nb > F.lit(max_buckets))
-    pts = points.withColumn(_BUCKET, F.floor(F.col(time) / w))
-    in_range = (F.col(time) >= F.col(start)) & (F.col(time) <= F.col(end))
-    near = pts.join(short, [*keys, _BUCKET], "inner").where(in_range).drop(_BUCKET)
-    far = pts.drop(_BUCKET).join(long_, keys, "inner").where(in_range)
-    return near.unionByName(far)
+    widths = [bucket_width]
+    while widths[-1] * 4 < _LONGEST:
+        widths.append(widths[-1] * 4)
+    length = F.col(end) - F.col(start)
+    own = sum((F.when(length > w, 1).otherwise(0) for w in widths[:-1]), F.lit(0))
+    width = F.element_at(F.array(*map(F.lit, widths)), F.col(_CLASS) + 1)
+    iv = intervals.where(F.col(start) <= F.col(end)).withColumn(_CLASS, own).withColumn(
+        _BUCKET, F.explode(F.sequence(F.floor(F.col(start) / width), F.floor(F.col(end) / width))))
+    pts = points.withColumn(_CLASS, F.explode(F.array(*map(F.lit, range(len(widths)))))).withColumn(
+        _BUCKET, F.floor(F.col(time) / width))
+    keyed = iv.withColumnsRenamed({c: f"_own_{c}" for c in [*keys, _CLASS, _BUCKET]})
+    same = [pts[c] == keyed[f"_own_{c}"] for c in [*keys, _CLASS, _BUCKET]]
+    joined = pts.join(keyed, [*same, pts[time] >= keyed[start], pts[time] <= keyed[end]], how)
+    return joined.drop(_CLASS, _BUCKET, *[f"_own_{c}" for c in [*keys, _CLASS, _BUCKET]])

@@ -299,7 +299,7 @@ def percentage_job(spark: SparkSession, folder: str) -> DataFrame:
 
 PERCENTAGE_SQL = """
 SELECT priority, count(*) AS rows, count(*) FILTER (WHERE event_type = 2) AS evictions,
-       (count(*) FILTER (WHERE event_type = 2)) / count(*) * 100 AS eviction_percentage
+       100 * (count(*) FILTER (WHERE event_type = 2)) / count(*) AS eviction_percentage
 FROM task_events GROUP BY priority
 """
 

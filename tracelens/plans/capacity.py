@@ -74,7 +74,7 @@ WITH first_time AS (
     ON e.machine_id = f.machine_id AND e.event_type = f.event_type AND e.time = f.t
 )
 SELECT total_cpu_capacity, lost_cpu_capacity,
-       CASE WHEN total_cpu_capacity <> 0 THEN lost_cpu_capacity / total_cpu_capacity * 100 END
+       CASE WHEN total_cpu_capacity <> 0 THEN 100 * lost_cpu_capacity / total_cpu_capacity END
          AS percentage_lost
 FROM totals
 """
@@ -104,7 +104,7 @@ s AS (
   UNION ALL
   SELECT 'Lost CPU Capacity',
          CASE WHEN total_cpu_capacity IS NOT NULL THEN lost_cpu_capacity END, total_cpu_capacity FROM lc
-), v AS (SELECT label, value, CASE WHEN t <> 0 THEN value / t * 100 END AS share FROM s)
+), v AS (SELECT label, value, CASE WHEN t <> 0 THEN 100 * value / t END AS share FROM s)
 SELECT label, value, share, printf('%.2f%%', round(share, 2)) AS share_text FROM v
 """
 

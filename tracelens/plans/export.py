@@ -14,13 +14,13 @@ from tracelens.tables import read_table
 def export_result(df: DataFrame, parquet_path: str, csv_path: str, tolerance: float = 1e-9) -> DataFrame:
     """Overwrite a Parquet folder and a CSV folder (with header) with ``df``; return the Parquet copy.
 
-    Both copies are read back and compared with the result by an anti join in
-    each direction (doubles from CSV within ``tolerance``); a mismatch raises.
+    The result is worked out once. The CSV copy is written from the Parquet copy and compared with it
+    by an anti join in each direction (doubles within ``tolerance``); a mismatch raises.
     """
     stored = write_result(df, parquet_path, "parquet")
-    from_csv = write_result(df, csv_path, "csv")
-    _same(df, stored, 0.0)
-    _same(df, from_csv, tolerance)
+    if stored.dtypes != df.dtypes:
+        raise ValueError(f"stored columns {stored.dtypes} != {df.dtypes}")
+    _same(stored, write_result(stored, csv_path, "csv"), tolerance)
     return stored
 
 

@@ -4,7 +4,7 @@ The raw lines are read and classified once; the classified lines are written
 to the job's folder, partitioned by table folder, and every output (typed
 tables, quarantine, audit) is derived from that stored copy: the input is
 scanned a single time however many tables come out of it, and each typed table
-reads only its own partition. Every shard of a table is read, not just the first.
+reads only its own partition. Jobs with one output write no such copy. Every shard of a table is read, not just the first.
 """
 
 from __future__ import annotations
@@ -61,16 +61,14 @@ def ingest_selected_shards(shard_lines: DataFrame, out: str, shards: Iterable[in
 def quarantine_lines(shard_lines: DataFrame, out: str) -> DataFrame:
     """Every non-blank line failing its table's schema, with the first failing reason."""
     spark = shard_lines.sparkSession
-    classified = classify_and_store(shard_lines, out)
-    L.quarantine(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
+    L.quarantine(L.classify(shard_lines)).write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 
 def ingest_audit(shard_lines: DataFrame, out: str) -> DataFrame:
     """Per shard file: lines read, blank, parsed and rejected."""
     spark = shard_lines.sparkSession
-    classified = classify_and_store(shard_lines, out)
-    L.audit(classified).write.mode("overwrite").parquet(f"{out}/audit")
+    L.audit(L.classify(shard_lines)).write.mode("overwrite").parquet(f"{out}/audit")
     return spark.read.parquet(f"{out}/audit")
 
 
@@ -143,7 +141,7 @@ def _duck_line_checks(table: str) -> tuple[str, str, str]:
         elif isinstance(t, T.IntegerType):
             vals.append(f"({f} = '' OR (regexp_full_match({f}, '-?[0-9]+') AND TRY_CAST({f} AS INTEGER) IS NOT NULL))")
         elif isinstance(t, T.DoubleType):
-            decimal = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+            decimal = "[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?"
             vals.append(f"({f} = '' OR regexp_full_match({f}, '{decimal}'))")
         elif isinstance(t, T.BooleanType):
             vals.append(f"{f} IN ('', '0', '1')")

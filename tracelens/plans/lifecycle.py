@@ -226,25 +226,37 @@ def _mask_types(mask: str) -> Column:
 
 def task_state_partial(task_events: DataFrame) -> DataFrame:
     """Mergeable per-task state: latest time, event-type bitmask at it, last placement, rows."""
+    kind, placed = F.col("event_type"), F.col("event_type") == SCHEDULE
     rows = task_events.select(
         *TASK,
         F.col("time").alias("last_time"),
-        F.expr("shiftleft(1, event_type)").alias("mask"),
-        F.when((F.col("event_type") == SCHEDULE) & F.col("machine_id").isNotNull(),
-               F.struct(F.col("time").alias("t"), F.col("machine_id").alias("m"))).alias("sched"),
+        F.when(kind.between(0, 30), F.expr("shiftleft(1, event_type)")).otherwise(
+            F.raise_error(F.concat(F.lit("event type out of range: "), kind.cast("string")))).alias("mask"),
+        F.when(placed, F.col("time")).alias("placed_time"),
+        F.when(placed, F.col("machine_id")).alias("placed_machine"),
         F.lit(1).cast("long").alias("events"),
     )
     return merge_task_state(rows)
 
 
 def merge_task_state(df: DataFrame) -> DataFrame:
-    per_time = df.groupBy(*TASK, "last_time").agg(
-        F.bit_or("mask").alias("mask"), F.max("sched").alias("sched"), F.sum("events").alias("events")
-    )
+    """Merge partial states. What holds at the latest time and at the last placement are rows of their own,
+    grouped by time first, so that all columns are plain and hash aggregates do."""
+    latest = F.struct(F.col("last_time").alias("at"), "mask", F.lit(False).alias("placed"),
+                      F.lit(None).cast("long").alias("machine"), "events")
+    placement = F.struct(F.col("placed_time").alias("at"), F.lit(None).cast("int").alias("mask"),
+                         F.lit(True).alias("placed"), F.col("placed_machine").alias("machine"),
+                         F.lit(0).cast("long").alias("events"))
+    parts = df.select(*TASK, F.explode(F.when(F.col("placed_time").isNull(), F.array(latest))
+                                       .otherwise(F.array(latest, placement))).alias("s")).select(*TASK, "s.*")
+    per_time = parts.groupBy(*TASK, "at", "placed").agg(
+        F.bit_or("mask").alias("mask"), F.max("machine").alias("machine"), F.sum("events").alias("events"))
+    latest_at, placed_at = F.when(~F.col("placed"), F.col("at")), F.when(F.col("placed"), F.col("at"))
     return per_time.groupBy(*TASK).agg(
-        F.max("last_time").alias("last_time"),
-        F.max_by("mask", "last_time").alias("mask"),
-        F.max("sched").alias("sched"),
+        F.max(latest_at).alias("last_time"),
+        F.max_by("mask", latest_at).alias("mask"),
+        F.max(placed_at).alias("placed_time"),
+        F.max_by("machine", placed_at).alias("placed_machine"),
         F.sum("events").cast("long").alias("events"),
     )
 
@@ -252,16 +264,15 @@ def merge_task_state(df: DataFrame) -> DataFrame:
 def task_state_view(state: DataFrame) -> DataFrame:
     return state.select(
         *TASK, "last_time", _mask_types("mask").alias("last_event_types"),
-        F.col("sched.m").alias("last_machine_id"), "events",
+        F.col("placed_machine").alias("last_machine_id"), "events",
     )
 
 
 def task_final_state(task_events: DataFrame) -> DataFrame:
     """One row per task: latest time, event types at it, machine of the last placement, rows.
 
-    The last placement is the latest SCHEDULE row naming a machine (the largest
-    id among tied rows); a SCHEDULE row without a machine says nothing about
-    where the task ran and is passed over.
+    The last placement is the latest SCHEDULE row (the largest machine id among tied rows); its
+    machine may be NULL.
     """
     return task_state_view(task_state_partial(task_events))
 
@@ -277,8 +288,10 @@ WITH l AS (SELECT job_id, task_index, max(time) AS last_time, count(*) AS events
 t AS (SELECT e.job_id, e.task_index, list_sort(list_distinct(list(e.event_type))) AS last_event_types
       FROM task_events e JOIN l ON e.job_id = l.job_id AND e.task_index = l.task_index AND e.time = l.last_time
       GROUP BY 1, 2),
-s AS (SELECT job_id, task_index, arg_max(machine_id, (time, machine_id)) AS last_machine_id
-      FROM task_events WHERE event_type = 1 GROUP BY 1, 2)
+p AS (SELECT job_id, task_index, max(time) AS time FROM task_events WHERE event_type = 1 GROUP BY 1, 2),
+s AS (SELECT e.job_id, e.task_index, max(e.machine_id) AS last_machine_id
+      FROM task_events e JOIN p ON e.job_id = p.job_id AND e.task_index = p.task_index AND e.time = p.time
+      WHERE e.event_type = 1 GROUP BY 1, 2)
 SELECT l.job_id, l.task_index, l.last_time, t.last_event_types, s.last_machine_id, l.events
 FROM l JOIN t ON l.job_id = t.job_id AND l.task_index = t.task_index
 LEFT JOIN s ON l.job_id = s.job_id AND l.task_index = s.task_index

@@ -123,11 +123,11 @@ FROM e JOIN p ON e.machine_id = p.machine_id AND e.time BETWEEN p.start_time AND
 def peak_evictions(task_events: DataFrame, task_usage: DataFrame, p: float = 0.9,
                    exact: bool = False) -> DataFrame:
     """One row: all EVICT rows, distinct (machine, time) evictions inside a peak, and their share."""
-    pts = _eviction_points(task_events)
-    hits = _matches(pts, _peak_intervals(task_usage, p, exact)).select(
-        "machine_id", "time", F.lit(True).alias("hit")
-    )
-    flagged = pts.join(hits, ["machine_id", "time"], "left")
+    points = _eviction_points(task_events).select("machine_id", "time", "rows")
+    pairs = points_in_intervals(points, _peak_intervals(task_usage, p, exact), ["machine_id"], "time", "start_time",
+                                "end_time", FIVE_MINUTES, how="left")
+    flagged = pairs.groupBy("machine_id", "time").agg(
+        F.max("rows").alias("rows"), F.max(F.col("peak_rows").isNotNull()).alias("hit"))
     agg = flagged.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_evictions"),
         F.count_if(F.col("hit") & F.col("machine_id").isNotNull()).alias("peak_evictions"),
@@ -148,7 +148,7 @@ hit AS (SELECT DISTINCT e.machine_id, e.time FROM task_events e JOIN p
         WHERE e.event_type = 2),
 tot AS (SELECT count(*) AS total_evictions FROM task_events WHERE event_type = 2)
 SELECT tot.total_evictions, (SELECT count(*) FROM hit) AS peak_evictions,
-       CASE WHEN tot.total_evictions > 0 THEN (SELECT count(*) FROM hit) / tot.total_evictions * 100 END
+       CASE WHEN tot.total_evictions > 0 THEN 100 * (SELECT count(*) FROM hit) / tot.total_evictions END
          AS correlation_percentage
 FROM tot
 """
@@ -165,7 +165,7 @@ PEAK_EVICTION_BREAKDOWN_SQL = """
 WITH pe AS (""" + PEAK_EVICTIONS_EXACT_SQL + """),
 s AS (SELECT 'Evictions During Peaks' AS label, peak_evictions AS value, total_evictions AS e FROM pe
       UNION ALL SELECT 'Other Evictions', total_evictions - peak_evictions, total_evictions FROM pe),
-v AS (SELECT label, CAST(value AS BIGINT) AS value, CASE WHEN e <> 0 THEN value / e * 100 END AS share FROM s)
+v AS (SELECT label, CAST(value AS BIGINT) AS value, CASE WHEN e <> 0 THEN 100 * value / e END AS share FROM s)
 SELECT label, value, share, CASE WHEN share IS NOT NULL THEN printf('%.2f%%', round(share, 2)) END AS share_text
 FROM v
 """
@@ -210,7 +210,7 @@ hit AS (SELECT e.* FROM e JOIN pk ON e.machine_id = pk.machine_id
           AND pk.window_start = CAST(600000000 + floor((e.time - 600000000) / 300000000.0) * 300000000 AS BIGINT)),
 tot AS (SELECT count(*) AS total_evictions FROM task_events WHERE event_type = 2)
 SELECT tot.total_evictions, (SELECT count(*) FROM hit) AS peak_evictions,
-       CASE WHEN tot.total_evictions > 0 THEN (SELECT count(*) FROM hit) / tot.total_evictions * 100 END
+       CASE WHEN tot.total_evictions > 0 THEN 100 * (SELECT count(*) FROM hit) / tot.total_evictions END
          AS percentage
 FROM tot
 """

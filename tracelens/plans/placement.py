@@ -47,7 +47,7 @@ def single_machine_jobs(task_events: DataFrame, exact: bool = False) -> DataFram
 SINGLE_MACHINE_JOBS_EXACT_SQL = """
 WITH j AS (SELECT job_id, count(DISTINCT machine_id) AS m FROM task_events GROUP BY job_id)
 SELECT count(*) FILTER (WHERE m = 1) AS same_machine_jobs, count(*) AS total_jobs,
-       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE m = 1)) / count(*) * 100 END
+       CASE WHEN count(*) > 0 THEN 100 * (count(*) FILTER (WHERE m = 1)) / count(*) END
          AS same_machine_percentage
 FROM j
 """

@@ -294,12 +294,14 @@ def _stack_metrics(task_usage: DataFrame) -> DataFrame:
 
 def usage_quantiles_approx(task_usage: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Estimated 50th, 90th and 99th percentiles (rank error at most n/accuracy)."""
-    q = F.percentile_approx("x", QUANTILE_PROBS, accuracy)
-    per = _stack_metrics(task_usage).groupBy("metric").agg(F.count("x").alias("n"), q.alias("q"))
+    per = task_usage.agg(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.count(m).alias("n"),
+                 F.percentile_approx(F.col(m).cast("double"), QUANTILE_PROBS, accuracy).alias("q"))
+        for m in QUANTILE_METRICS]).alias("s")).select(F.explode("s").alias("s")).select("s.*")
     return per.select("metric", "n", *[F.col("q")[i].alias(f"p{int(p * 100)}") for i, p in enumerate(QUANTILE_PROBS)])
 
 
-def machine_cpu_quantiles_approx(task_usage: DataFrame, accuracy: int = 10000) -> DataFrame:
+def machine_cpu_quantiles_approx(task_usage: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per machine: non-NULL CPU rates and their estimated median and 90th percentile."""
     per = task_usage.groupBy("machine_id").agg(
         F.count("cpu_rate").alias("n"),

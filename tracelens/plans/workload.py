@@ -81,7 +81,7 @@ evicted AS (
   GROUP BY scheduling_class
 )
 SELECT t.scheduling_class, t.total_tasks, coalesce(e.evicted_tasks, 0) AS evicted_tasks,
-       coalesce(e.evicted_tasks, 0) / t.total_tasks * 100 AS eviction_rate
+       100 * coalesce(e.evicted_tasks, 0) / t.total_tasks AS eviction_rate
 FROM totals t LEFT JOIN evicted e ON t.scheduling_class = e.scheduling_class
 ORDER BY t.scheduling_class NULLS FIRST
 """
@@ -107,7 +107,7 @@ WITH totals AS (SELECT scheduling_class, count(*) AS total_tasks FROM task_event
 failed AS (SELECT scheduling_class, count(*) AS failed_tasks FROM task_events WHERE event_type = 3
            GROUP BY scheduling_class)
 SELECT t.scheduling_class, t.total_tasks, coalesce(f.failed_tasks, 0) AS failed_tasks,
-       coalesce(f.failed_tasks, 0) / t.total_tasks * 100 AS failure_rate
+       100 * coalesce(f.failed_tasks, 0) / t.total_tasks AS failure_rate
 FROM totals t LEFT JOIN failed f ON t.scheduling_class = f.scheduling_class
 ORDER BY t.scheduling_class NULLS FIRST
 """
@@ -176,7 +176,7 @@ def event_type_mix_by_class(task_events: DataFrame) -> DataFrame:
 
 EVENT_TYPE_MIX_BY_CLASS_SQL = """
 SELECT scheduling_class, event_type, count(*) AS events,
-       count(*) / sum(count(*)) OVER (PARTITION BY scheduling_class) * 100 AS share
+       100 * count(*) / sum(count(*)) OVER (PARTITION BY scheduling_class) AS share
 FROM task_events GROUP BY scheduling_class, event_type
 """
 
@@ -199,7 +199,7 @@ WITH t AS (SELECT priority, job_id, task_index, count(*) FILTER (WHERE event_typ
            FROM task_events GROUP BY priority, job_id, task_index)
 SELECT priority, count(*) AS tasks, CAST(sum(evicts) AS BIGINT) AS eviction_events,
        count(*) FILTER (WHERE evicts > 0) AS evicted_tasks,
-       (count(*) FILTER (WHERE evicts > 0)) / count(*) * 100 AS evicted_share
+       100 * (count(*) FILTER (WHERE evicts > 0)) / count(*) AS evicted_share
 FROM t GROUP BY priority
 """
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracelens import schemas
+from tracelens.sources.paths import is_missing_path
 
 
 def _read_schema(table: str) -> T.StructType:
@@ -41,15 +42,20 @@ def shard_paths(root: str, table: str, shards: Iterable[int] | None = None) -> l
 def scan_shards(spark: SparkSession, root: str, table: str, shards: Iterable[int] | None = None) -> DataFrame:
     """Typed rows of a table's CSV shards (all shards, or the chosen shard numbers).
 
-    Each glob is resolved by the reader; a layout or shard with no file adds nothing.
+    Each glob is resolved by the reader; a layout or chosen shard with no file adds nothing. A table
+    without any shard is an error unless shards were chosen.
     """
     reader = spark.read.schema(_read_schema(table)).option("header", False).option("mode", "PERMISSIVE")
-    found = []
+    found, missing = [], None
     for pattern in shard_paths(root, table, shards):
         try:
             found.append(reader.csv(pattern))
-        except AnalysisException:
-            continue
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
+            missing = error
+    if not found and shards is None:
+        raise missing
     if not found:
         df = spark.createDataFrame([], _read_schema(table))
     else:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tracelens import schemas
 from tracelens.sources import lines as L
+from tracelens.sources.paths import is_missing_path
 
 _COMMITS = "file string, batch_id string"
 
@@ -34,7 +35,9 @@ class IncrementalShardIngest:
         """(file, batch_id) of every committed file."""
         try:
             return self.spark.read.schema(_COMMITS).json(f"{self.path}/_commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return self.spark.createDataFrame([], _COMMITS)
 
     def pending_files(self, shard_lines: DataFrame) -> list[str]:
@@ -74,7 +77,9 @@ class IncrementalShardIngest:
         batches = self.committed().select("batch_id").distinct()
         try:
             rows = self.spark.read.parquet(f"{self.path}/{kind}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return self.spark.createDataFrame([], schema)
         return rows.join(batches, "batch_id", "left_semi").drop("batch_id")
 

@@ -64,9 +64,8 @@ def _line_checks(table: str, fields: Column) -> tuple[Column, Column, Column]:
     return count_ok, mandatory_ok, values_ok
 
 
-def status(table_name: Column, text: Column, tables=schemas.TABLES) -> Column:
-    """'blank', 'valid', or the first failing reason of one line."""
-    fields = F.split(text, ",", -1)
+def status(table_name: Column, text: Column, fields: Column, tables=schemas.TABLES) -> Column:
+    """'blank', 'valid', or the first failing reason of one line with the given ``fields``."""
     s = F.when(text == "", F.lit(BLANK))
     known = F.lit(False)
     for t in tables:
@@ -80,16 +79,18 @@ def status(table_name: Column, text: Column, tables=schemas.TABLES) -> Column:
 
 
 def classify(lines: DataFrame, tables=schemas.TABLES) -> DataFrame:
-    """Add ``table_name``, ``text`` (line without trailing CR) and ``status`` to raw lines."""
+    """Add ``table_name`` and ``status`` to raw lines. Each line is split once, in a column of its own."""
     with_text = lines.select(
         "file", "line_no", "line", table_of(F.col("file")).alias("table_name"), body(F.col("line")).alias("text")
     )
-    return with_text.withColumn("status", status(F.col("table_name"), F.col("text"), tables))
+    split = with_text.withColumn("fields", F.split("text", ",", -1))
+    return split.withColumn("status", status(F.col("table_name"), F.col("text"), F.col("fields"), tables)).drop(
+        "text", "fields")
 
 
 def typed_rows(classified: DataFrame, table: str) -> DataFrame:
     """The valid lines of one table as typed rows in declared column order, plus file and line_no."""
-    fields = F.split(F.col("text"), ",", -1)
+    fields = F.col("fields")
     cols = []
     for i, (name, dtype, _) in enumerate(schemas.COLUMNS[table]):
         f = F.try_element_at(fields, F.lit(i + 1))
@@ -100,7 +101,8 @@ def typed_rows(classified: DataFrame, table: str) -> DataFrame:
         else:
             v = f.try_cast(dtype)
         cols.append(F.when(f == "", F.lit(None).cast(dtype)).otherwise(v).alias(name))
-    valid = classified.where((F.col("table_name") == table) & (F.col("status") == VALID))
+    valid = classified.where((F.col("table_name") == table) & (F.col("status") == VALID)).select(
+        "file", "line_no", F.split(body(F.col("line")), ",", -1).alias("fields"))
     return valid.select(*cols, "file", "line_no")
 
 

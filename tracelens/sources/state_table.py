@@ -25,6 +25,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelens.sources.paths import is_missing_path
+
 _LOG = "version long, batch_id string, kind string"
 
 
@@ -51,7 +53,9 @@ class KeyedStateTable:
     def _log(self) -> list:
         try:
             return self.spark.read.schema(_LOG).json(f"{self.path}/_log").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             return []
 
     def _append_log(self, version: int, batch_id, kind: str) -> None:
