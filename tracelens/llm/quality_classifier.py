@@ -25,6 +25,8 @@ LEARNT_DOCUMENTS = 20_000
 LEAST_SHARE = 0.005
 #: Weights are the lower end of an interval of so many standard errors, and at least the least weight.
 ERRORS, LEAST_WEIGHT = 3.0, 1.0
+#: A document goes if its log-odds of being unwanted are above this: three to one or so.
+REJECTED_ABOVE = 1.0
 #: How many documents the rate of the level above counts for.
 PRIOR_DOCUMENTS = 20.0
 #: Letters of a word's stem.
@@ -40,7 +42,7 @@ def word_forms(text: str | None) -> set[str]:
         plain = word.lower().strip(".,;:")
         forms.add(plain)
         forms.add("^" + plain[:STEM])
-        if word[-1] == word[-2:-1]:
+        if word[-1] == word[-2:-1] and not word[-1].isalnum():
             forms.add("$" + word[-2:])
     if n := len(words):
         size = int(math.log(n, 4))
@@ -119,7 +121,7 @@ def classify(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: s
 
     ``labels`` holds the key, ``quality`` (0: junk) and ``toxic`` (1: toxic); both kinds are unwanted,
     and null labels say nothing. ``evidence`` and ``score`` are log-odds of being unwanted before and
-    after the site's rate is brought in; a document is kept if its score is not above 0. Null hosts
+    after the site's rate is brought in; a document is kept if its score is not above REJECTED_ABOVE. Null hosts
     and paths are sites of their own. Null and empty texts show no form and are judged by the rest.
     Repeated rows stay. Without usable labels everything is kept.
     """
@@ -149,7 +151,7 @@ def classify(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: s
     return (scored.join(rates, same)
             .select(F.col("key").alias(key), "evidence", F.col("upper_rate").alias("host_rate"),
                     F.col("rate").alias("path_rate"), log_odds.alias("score"))
-            .withColumn("kept", (F.col("score") <= 0) if weights else F.lit(True)))
+            .withColumn("kept", (F.col("score") <= REJECTED_ABOVE) if weights else F.lit(True)))
 
 
 def wanted_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
