@@ -322,7 +322,7 @@ def repeats_at_ends(surroundings: DataFrame) -> DataFrame:
 
 def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", carried: list[str] = (),
                    whole_characters: bool = False) -> DataFrame:
-    """(key, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``, ``carried``) for every row.
+    """(key, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` and, if asked for, ``carried``) for every row.
 
     ``kept`` holds the text's bytes without repeats; with ``whole_characters``, also without the rest of
     a character that was cut in two. ``carried`` is a struct of the columns named so. Keys are whole
@@ -331,44 +331,44 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     own. Texts under LEAST bytes stay whole.
     """
     ensure_rdd_checkpoint_dir(docs.sparkSession)
+    body = F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
+    extra = ["carried"] if carried else []
+    others = [F.struct(*[F.col(c) for c in carried]).alias("carried")] if carried else []
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("doc"),
-                       F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("text"),
-                       F.struct(F.lit(0).alias("_"), *[F.col(c) for c in carried]).alias("carried"))
-    mark = F.crc32("text").bitwiseAND(F.lit(0xFFFF)).alias("mark")
-    found = settle(sample(rows.select("doc", "text", mark), common_grams(rows))).checkpoint()
-
-    offset = F.col("at").bitwiseAND(F.lit((1 << OFFSET_BITS) - 1))
-    around = (rows.join(found.where("key IS NOT NULL"), "doc").where(F.shiftright("at", OFFSET_BITS) == mark)
-              .select("doc", "at", "key",
-                      F.substring("text", (offset + 1).cast("int"), F.col("size") + (LEAST - 1)).alias("text")))
+                       F.crc32(body).bitwiseAND(F.lit(0xFFFF)).cast("int").alias("mark"), body.alias("text"), *others)
+    place = [F.shiftright("at", OFFSET_BITS).cast("int").alias("mark"),
+             F.col("at").bitwiseAND(F.lit((1 << OFFSET_BITS) - 1)).alias("start")]
+    found = settle(sample(rows, common_grams(rows))).checkpoint()
+
+    # both joins use the same columns, so that the texts are shuffled once if nothing else is carried
+    around = rows.join(found.where("key IS NOT NULL").select("doc", "at", "size", "key", *place), ["doc", "mark"]).select(
+        "doc", "at", "key", F.substring("text", (F.col("start") + 1).cast("int"), F.col("size") + (LEAST - 1)).alias("text"))
     repeats = found.where("key IS NULL").select("doc", "at", "size").unionByName(repeats_at_ends(around))
-    by_doc = repeats.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("at", "size"))).alias("repeats"))
-    joined = rows.join(by_doc, "doc", "left").select(
-        "doc", "text", mark, F.col("repeats.at").alias("starts"), F.col("repeats.size").alias("sizes"), "carried")
+    by_doc = (repeats.select("doc", "size", *place).groupBy("doc", "mark")
+              .agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("repeats")))
+    joined = rows.join(by_doc, ["doc", "mark"], "left").select(
+        "doc", "text", F.col("repeats.start").alias("starts"), F.col("repeats.size").alias("sizes"), *extra)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [_cut(*row) for row in zip(*(column.to_pylist() for column in batch.columns[1:5]))]
+            out = [_cut(*row) for row in zip(*(column.to_pylist() for column in batch.columns[1:4]))]
             lengths, removed, spans, kept = (list(x) for x in zip(*out)) if out else ([], [], [], [])
             if whole_characters:
                 kept = [x.decode("utf-8", "ignore").encode() for x in kept]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *[pa.array(x, pa.int64()) for x in (lengths, removed, spans)],
-                 pa.array(kept, pa.binary()), batch.column(5)],
-                ["doc", "n_bytes", "n_removed", "n_spans", "kept", "carried"])
+                 pa.array(kept, pa.binary()), *batch.columns[4:]],
+                ["doc", "n_bytes", "n_removed", "n_spans", "kept", *extra])
 
-    kind = rows.schema["carried"].dataType.simpleString()
-    return (joined.mapInArrow(cut, f"doc long, n_bytes long, n_removed long, n_spans long, kept binary, carried {kind}")
-            .select(F.nullif("doc", F.lit(NO_KEY)).alias(key), "n_bytes", "n_removed", "n_spans", "kept", "carried"))
+    kind = f", carried {rows.schema['carried'].dataType.simpleString()}" if extra else ""
+    return (joined.mapInArrow(cut, f"doc long, n_bytes long, n_removed long, n_spans long, kept binary{kind}")
+            .withColumn("doc", F.nullif("doc", F.lit(NO_KEY))).withColumnRenamed("doc", key))
 
 
-def _cut(text: bytes, mark: int, starts: list[int] | None, sizes: list[int] | None) -> tuple[int, int, int, bytes]:
+def _cut(text: bytes, starts: list[int] | None, sizes: list[int] | None) -> tuple[int, int, int, bytes]:
     """Length, removed bytes, removed runs and what is left of a text; starts are in order."""
     kept, end, spans, removed = [], 0, 0, 0
-    for at, size in zip(starts or (), sizes or ()):
-        if at >> OFFSET_BITS != mark:
-            continue
-        start = at & (1 << OFFSET_BITS) - 1
+    for start, size in zip(starts or (), sizes or ()):
         if start > end or not spans:
             kept.append(text[end:start])
             spans, end = spans + 1, start
