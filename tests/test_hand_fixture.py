@@ -98,7 +98,8 @@ def test_no_remove_gives_null_loss(t):
 def test_constant_column_gives_null_correlation(t):
     from pyspark.sql import functions as F
 
-    ev = t["task_events"].withColumn("cpu_request", F.lit(0.5))
+    # means of 0.1 differ in the last digit between tasks of different sizes
+    ev = t["task_events"].withColumn("cpu_request", F.lit(0.1))
     (cpu, mem), = rows(usage.request_usage_correlation(ev, t["task_usage"]))
     assert cpu is None and mem == pytest.approx(0.422701, abs=1e-6)
 
@@ -119,3 +120,49 @@ def test_each_interval_end_is_inclusive(spark, t, keep):
         ((F.col("start_time") == keep[0]) & (F.col("end_time") == keep[1])) | (F.col("machine_id") != 1))
     got = rows(peaks.peak_eviction_matches(t["task_events"], usage_rows, exact=True))
     assert (1, 300) in [(r[0], r[1]) for r in got]
+
+
+def test_label_of_an_exact_half_rounds_up(spark):
+    from tracelens.functions import format_percent, percentage
+
+    row = spark.createDataFrame([(23, 160)], "part int, total int")
+    assert rows(row.select(format_percent(percentage("part", "total")))) == [("14.38%",)]
+
+
+def test_latest_placement_may_lack_a_machine(spark):
+    from helpers import table_from_csv
+
+    from tracelens.plans import lifecycle
+
+    # made-up events: placed on 7, then placed again without a machine; another task tied on 5 and 9
+    events = table_from_csv(spark, "task_events", """
+10,,1,0,7,1,u,0,1,,,,
+20,,1,0,,1,u,0,1,,,,
+30,,1,0,,4,u,0,1,,,,
+10,,1,1,5,1,u,0,1,,,,
+10,,1,1,9,1,u,0,1,,,,
+10,,1,1,,0,u,0,1,,,,""")
+    got = sorted(rows(lifecycle.task_final_state(events)))
+    assert got == [(1, 0, 30, [4], None, 3), (1, 1, 10, [0, 1], 9, 3)]
+    assert "SortAggregate" not in lifecycle.task_final_state(events)._jdf.queryExecution().toString()
+
+
+def test_eligible_machines_for_every_operator(spark):
+    from helpers import table_from_csv
+
+    from tracelens.plans import constraints
+
+    machines = table_from_csv(spark, "machine_events", "\n".join(f"0,{m},0,p,1,1" for m in (1, 2, 3, 4)) + "\n5,4,1,p,1,1")
+    attributes = table_from_csv(spark, "machine_attributes", """
+0,1,a,5,0
+0,2,a,17,0
+0,3,b,x,0
+0,4,a,5,0""")
+    cases = {  # (operator, name, value): in-service machines
+        (0, "a", "5"): 1, (0, "a", ""): 2, (1, "a", "5"): 2, (1, "a", ""): 1, (2, "a", "17"): 1, (3, "a", "4"): 2,
+        (3, "b", "1"): 0, (0, "none", ""): 0, (1, "none", "5"): 3, (7, "a", "5"): 0}
+    text = "\n".join(f"0,{i},0,{op},{name},{value}" for i, (op, name, value) in enumerate(cases))
+    text += "\n0,99,0,1,a,5\n0,99,0,1,b,x"  # neither: machine 2 alone
+    got = {r[0]: r[2:] for r in rows(constraints.constraint_eligible_machines(
+        table_from_csv(spark, "task_constraints", text), attributes, machines))}
+    assert got == {**{i: (1, n) for i, n in enumerate(cases.values())}, 99: (2, 1)}

@@ -3,6 +3,9 @@
 import gzip
 import os
 
+import pytest
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import hand_fixture
@@ -61,6 +64,11 @@ LINES = [
     ("task_events/part-00000-of-00500.csv.gz", 10, "10,,6000000001,99999999999,5,1,uA,0,2,0.5,,0,2"),
     ("task_events/part-00000-of-00500.csv.gz", 11, "10,,6000000001,0,5,1,uA,0,2,0.5,,0,2"),
     ("task_events/part-00000-of-00500.csv.gz", 12, "10,,6000000001,0,5,1,uA,0,2,0.5,1e-3,0,1\r\r"),
+    ("task_events/part-00000-of-00500.csv.gz", 13, "10\r,,6000000001,0,5,1,uA,0,2,0.5,1e-3,0,1"),
+    ("task_events/part-00000-of-00500.csv.gz", 14, "10,,6000000001,0,5,1,uA,0,2,0.5\r,1e-3,0,1"),
+    ("task_events/part-00000-of-00500.csv.gz", 15, "10,,6000000001,0,5,1,uA,0,2,.5,1e-3,0,1"),
+    ("task_constraints/part-00000-of-00500.csv.gz", 1, "0,7,0,1,name,v\r\r"),
+    ("machine_events/part-00000-of-00001.csv.gz", 1, "0,7,0,p,1,0.5\r\r"),
     ("other_table/part-00000-of-00001.csv.gz", 1, "1,2,3"),
     ("machine_attributes/part-00000-of-00001.csv.gz", 1, "0,7,name,17,0"),
     ("machine_attributes/part-00000-of-00001.csv.gz", 2, "0,7,name,,1"),
@@ -83,6 +91,8 @@ def test_line_rules_and_reasons(spark):
     assert got[("task_events", 10)] == "bad_value"
     assert got[("task_events", 11)] == "bad_value"
     assert got[("task_events", 12)] == "bad_value"
+    assert {got[("task_events", i)] for i in (13, 14, 15)} == {"bad_value"}
+    assert got[("machine_events", 1)] == "bad_value"
     assert got[("other_table", 1)] == "unknown_table"
     assert got[("machine_attributes", 1)] == "valid"
     assert got[("machine_attributes", 2)] == "valid"
@@ -165,3 +175,15 @@ def test_state_table_ignores_an_unlogged_version(spark, scratch):
     assert [tuple(r) for r in t.read().collect()] == [(1, 10)]
     t.upsert(spark.createDataFrame([(2, 20)], "k int, v int"), batch_id=1)
     assert sorted(tuple(r) for r in t.read().collect()) == [(1, 10), (2, 20)]
+
+
+def test_a_wrong_root_raises_and_a_missing_chosen_shard_adds_nothing(spark, scratch):
+    with pytest.raises(AnalysisException):
+        scan_shards(spark, f"{scratch}/nowhere", "task_events")
+    assert scan_shards(spark, f"{scratch}/nowhere", "task_events", shards=[3]).count() == 0
+
+
+def test_single_output_ingest_jobs_store_only_their_result(spark, scratch):
+    df = spark.createDataFrame(LINES, "file string, line_no long, line string")
+    ingest.ingest_audit(df, f"{scratch}/a")
+    assert os.listdir(f"{scratch}/a") == ["audit"]

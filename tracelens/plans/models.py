@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.schemas import EVICT
+from tracelens.session import ensure_rdd_checkpoint_dir
 from tracelens.tables import read_table
 
 TASK = ["job_id", "task_index"]
@@ -37,7 +38,8 @@ def task_usage_clusters(task_usage: DataFrame, k: int = 4, seed: int = 7) -> Dat
     A profile value missing for a task (no non-NULL measurement) is filled with
     that feature's median before clustering; the reported profile keeps the NULL.
     """
-    prof = task_profiles(task_usage)
+    ensure_rdd_checkpoint_dir(task_usage.sparkSession)
+    prof = task_profiles(task_usage).checkpoint()  # every step of the fit reads the profiles again
     filled = [f"{c}_filled" for c in PROFILE]
     pipe = Pipeline(stages=[
         Imputer(inputCols=PROFILE, outputCols=filled, strategy="median"),
@@ -73,7 +75,8 @@ def eviction_risk_model(task_events: DataFrame, test_fraction_pct: int = 20, see
     out), so the split is stable across runs and partitionings. Missing feature
     values are filled with the training medians.
     """
-    feats = eviction_features(task_events)
+    ensure_rdd_checkpoint_dir(task_events.sparkSession)
+    feats = eviction_features(task_events).checkpoint()  # every step of the fit reads the features again
     split = F.when(F.pmod(F.xxhash64(*TASK, F.lit(seed)), F.lit(100)) < test_fraction_pct, F.lit("test")).otherwise(
         F.lit("train"))
     data = feats.withColumn("split", split)
