@@ -18,5 +18,14 @@ def test_phrases_and_notices(documents):
     assert rows[1].first_word is None and all(0 <= r.score <= 1 for r in rows.values())
 
 
+def test_every_notice_of_a_text_is_found(documents):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted. "
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose. "
+    gpl = "This work is licensed under the GNU General Public License, version 3. "
+    changed = "This code is licensed by the GNU General Public License, version 3. "
+    rows = scan(documents, [bsd + gpl, bsd + isc + "a few words " * 500 + gpl, changed])
+    assert [rows[i].labels for i in range(3)] == ["bsd,gpl-3", "bsd,gpl-3,isc", "gpl-3"]
+
+
 def test_empty_table(documents):
     assert license_notices.scan_notices(documents([(1, "a")]).limit(0)).count() == 0

@@ -1,9 +1,9 @@
 """Finding licence notices in texts.
 
-Plain phrases are found wherever their words stand together. Beyond them, notices are found by their
-rare words: of the words that known notices use, each text's rarest ones are looked up in a positional
-index of the notices. Where the index's positions agree with the text's, the notice is laid over the
-text and compared word by word, and its key phrase has to be there.
+Plain phrases are found wherever their words stand together. Beyond them, notices are found by a
+positional index of their words: every place of such a word in a text says where the notice would
+start. There the notice is laid over the text and compared word by word, and its key phrase has to be
+in the text.
 """
 
 from __future__ import annotations
@@ -51,9 +51,8 @@ NOTICES = [
     Notice("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     Notice("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
 ]
-#: How many of a text's rarest licence words are looked up, how many index entries a notice has, and the
-#: share of its words that must agree.
-RAREST, ENTRIES, AGREEING = 8, 3, 0.75
+#: The share of a notice's words that must agree.
+AGREEING = 0.75
 
 
 def notice_words(text: Column) -> Column:
@@ -61,14 +60,6 @@ def notice_words(text: Column) -> Column:
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), BETWEEN), "")
 
 
-def by_rarity(texts: DataFrame, notices: list[Notice]) -> list[str]:
-    """The notices' words from the rarest to the most common by the number of ``texts`` (``words``) with them."""
-    vocabulary = sorted({word for notice in notices for word in notice.opening.split()})
-    found = texts.select(F.explode(F.array_intersect(F.array(*map(F.lit, vocabulary)), "words")).alias("word"))
-    counts = {row["word"]: row["count"] for row in found.groupBy("word").count().collect()}
-    return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
-
-
 def _stands(found: Column, parts: list[str], at: Column) -> Column:
     """Whether the words ``parts`` stand in the array from position ``at`` on."""
     agree = F.lit(True)
@@ -88,28 +79,21 @@ def phrase_places(found: Column, joined: Column, phrase: str) -> Column:
                       F.filter(every, lambda at: _stands(found, phrase.split(), at)))
 
 
-def notice_agreement(found: Column, joined: Column, rarest: Column, notice: Notice, ranked: list[str]) -> Column:
-    """The largest share of a notice's words that a text has in place; 0 if it is not there.
-
-    The index holds the positions of the notice's rarest words. Each place of such a word in the text
-    says where the notice would start; starts that two words agree on are followed up.
-    """
+def notice_agreement(found: Column, joined: Column, notice: Notice) -> Column:
+    """The largest share of a notice's words that a text has in place; 0 if its key phrase is not there."""
     opening = notice.opening.split()
-    entries = sorted(range(len(opening)), key=lambda at: (ranked.index(opening[at]), at))[:ENTRIES]
-
-    def starts(entry: int) -> Column:
-        places = F.filter(F.transform(found, lambda word, i: F.when(word == opening[entry], i - entry)), F.isnotnull)
-        return _if_present(F.array_contains(rarest, opening[entry]), places)
-
-    agreed = F.array_distinct(F.concat(*[F.array_intersect(starts(a), starts(b))
-                                         for i, a in enumerate(entries) for b in entries[i + 1:]]))
+    index = {word: [at for at, other in enumerate(opening) if other == word] for word in opening}
+    entries = F.create_map(*[part for word, places in index.items() for part in (F.lit(word), F.array(*map(F.lit, places)))])
+    starts = F.array_distinct(F.flatten(F.transform(
+        F.filter(F.transform(found, lambda word, i: F.struct(i.alias("at"), F.try_element_at(entries, word).alias("places"))),
+                 lambda x: x["places"].isNotNull()),
+        lambda x: F.transform(x["places"], lambda place: x["at"] - place))))
 
     def share(start: Column) -> Column:
-        same = [F.when((start + offset >= 0) & (F.get(found, start + offset) == word), 1).otherwise(0)
-                for offset, word in enumerate(opening)]
-        return sum(same[1:], same[0]) / len(opening)
+        same = F.filter(F.array(*map(F.lit, opening)), lambda word, offset: F.get(found, start + offset) == word)
+        return F.size(same) / len(opening)
 
-    best = F.coalesce(F.array_max(F.transform(agreed, share)), F.lit(0.0))
+    best = F.coalesce(F.array_max(F.transform(starts, share)), F.lit(0.0))
     return F.when(joined.contains(f" {notice.key_phrase} "), best).otherwise(F.lit(0.0))
 
 
@@ -120,20 +104,18 @@ def scan_notices(docs: DataFrame, *, key: str = "doc_id", text: str = "text", ph
     Returns the key, ``n_words``, ``n_base`` (places of all phrases), ``first_word`` and ``last_word``
     (their smallest and largest start, else null), ``base_labels`` and ``labels`` (distinct, sorted,
     comma-joined; the latter with those of notices), and ``score``: 1 for a phrase, otherwise the best
-    notice's share of agreeing words. Null texts have no words. How rare a word is, is counted over all rows.
+    notice's share of agreeing words. Null texts have no words.
     """
     phrases, notices = PHRASES if phrases is None else phrases, NOTICES if notices is None else notices
     texts = docs.select(F.col(key).alias("key"), notice_words(F.col(text).cast("string")).alias("words"))
-    ranked = by_rarity(texts, notices)
-    found, joined, rarest = F.col("words"), F.col("joined"), F.col("rarest")
-    read = texts.select("key", "words", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("joined"),
-                        F.slice(F.array_intersect(F.array(*map(F.lit, ranked)), found), 1, RAREST).alias("rarest"))
+    found, joined = F.col("words"), F.col("joined")
+    read = texts.select("key", "words", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("joined"))
     seen = read.select(
         "key", F.size("words").cast("long").alias("n_words"),
         F.array(*[F.struct(F.lit(label).alias("label"), phrase_places(found, joined, phrase).alias("places"))
                   for phrase, label in phrases.items()]).alias("phrases"),
         F.array(*[F.struct(F.lit(notice.label).alias("label"),
-                           notice_agreement(found, joined, rarest, notice, ranked).alias("share"))
+                           notice_agreement(found, joined, notice).alias("share"))
                   for notice in notices]).alias("notices"))
     places = F.flatten("phrases.places")
     base = F.transform(F.filter("phrases", lambda x: F.size(x["places"]) > 0), lambda x: x["label"])
