@@ -27,5 +27,15 @@ def test_every_notice_of_a_text_is_found(documents):
     assert [rows[i].labels for i in range(3)] == ["bsd,gpl-3", "bsd,gpl-3,isc", "gpl-3"]
 
 
+def test_gpl_headers_and_titles(documents):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+              "Public License as published by the Free Software Foundation, {} of the License, or (at your option) any later version.")
+    rows = scan(documents, [header.format("", "either version 3"), header.format("", "either version 2"),
+                            header.format("", "version 2"), "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007",
+                            "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991", header.format("Lesser ", "either version 3"),
+                            header.format("Affero ", "either version 3")])
+    assert [rows[i].labels for i in range(7)] == ["gpl-3", "gpl-2", "gpl-2", "gpl-3", "gpl-2", "lgpl", "agpl-3"]
+
+
 def test_empty_table(documents):
     assert license_notices.scan_notices(documents([(1, "a")]).limit(0)).count() == 0

@@ -30,19 +30,28 @@ class Notice(NamedTuple):
     key_phrase: str
 
 
-#: Openings of common licence notices, lower-cased and without punctuation.
+#: Openings of common licence notices, and titles of the GPL, lower-cased and without punctuation.
 NOTICES = [
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
            "permission is hereby granted free of charge"),
     Notice("mit", "released under the mit license", "mit license"),
     Notice("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
-    Notice("gpl-3", "this work is licensed under the gnu general public license version 3",
-           "gnu general public license version 3"),
-    Notice("gpl-2", "this program is licensed under the gnu general public license version 2",
-           "gnu general public license version 2"),
+    Notice("gpl-3", "gnu general public license version 3", "gnu general public license version 3"),
+    Notice("gpl-3", "under the terms of the gnu general public license as published by the free software foundation "
+           "either version 3 of the license",
+           "gnu general public license as published by the free software foundation either version 3"),
+    Notice("gpl-2", "gnu general public license version 2", "gnu general public license version 2"),
+    Notice("gpl-2", "under the terms of the gnu general public license as published by the free software foundation "
+           "either version 2 of the license",
+           "gnu general public license as published by the free software foundation either version 2"),
+    Notice("gpl-2", "under the terms of the gnu general public license as published by the free software foundation "
+           "version 2 of the license",
+           "gnu general public license as published by the free software foundation version 2"),
     Notice("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
     Notice("agpl-3", "licensed under the gnu affero general public license version 3",
            "gnu affero general public license"),
+    Notice("agpl-3", "under the terms of the gnu affero general public license as published by the free software "
+           "foundation either version 3 of the license", "gnu affero general public license as published by"),
     Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
            "redistribution and use in source and binary forms"),
