@@ -30,3 +30,10 @@ def test_copies_of_a_page_keep_their_text(spark):
     page = "<body><div><p>The same story on every page.</p></div></body>"
     pages = spark.createDataFrame([(i, "http://a.example/", page) for i in range(12)], "page_id long, url string, html string")
     assert {r.text for r in page_text.extract(pages).collect()} == {"The same story on every page."}
+
+
+def test_copies_of_a_page_with_several_containers_keep_their_text(spark):
+    parts = ["The first part of the story.", "The second part of it.", "And how it came to an end."]
+    page = "<body><article>" + "".join(f"<section><p>{part}</p></section>" for part in parts) + "</article></body>"
+    pages = spark.createDataFrame([(i, "http://a.example/", page) for i in range(12)], "page_id long, url string, html string")
+    assert {r.text for r in page_text.extract(pages).collect()} == {"\n".join(parts)}

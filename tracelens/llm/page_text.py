@@ -2,7 +2,7 @@
 
 Elements that never belong to an article go by their kind. What a site's template adds beyond them is
 found by counting: the subtree of every container is hashed, and containers that recur on many pages
-of a host are taken out of its pages.
+of a host are taken out of its pages. Copies of a page count once, since they share their text too.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelens.session import ensure_rdd_checkpoint_dir
 from tracelens.tables import read_table
 
-#: A container is part of the template if so many pages of the host have it.
+#: A container is part of the template if so many different pages of the host have it.
 MANY_PAGES = 10
 
 #: Comments, declarations and tags; a tag's attribute values may hold ">".
@@ -108,10 +109,23 @@ def _subtree_hash(pieces: list[str | None], element: Element) -> int:
     return xxhash.xxh64_intdigest(f"{element.tag} {text}", 0) - (1 << 63)
 
 
-def template_candidates(page: str) -> list[int]:
-    """Hashes of the containers with text that may belong to the site's template."""
+def _kept(pieces: list[str | None], elements: list[Element]) -> list[bool]:
+    """Which pieces are in an article, if the page marks any, and in no aside."""
+    mains = [e for e in elements if e.tag in MAIN]
+    kept = [not mains] * len(pieces)
+    for element in mains:
+        kept[element.first:element.end] = [True] * (element.end - element.first)
+    for element in elements:
+        if element.aside:
+            kept[element.first:element.end] = [False] * (element.end - element.first)
+    return kept
+
+
+def template_candidates(page: str) -> tuple[int, list[int]]:
+    """A hash of the page's own text, and those of the containers with text that may belong to the site's template."""
     pieces, elements = parse(page)
-    return sorted({_subtree_hash(pieces, e) for e in elements if e.tag in CONTAINERS and not e.aside
+    own = " ".join(" ".join(piece or " " for piece, keep in zip(pieces, _kept(pieces, elements)) if keep).split())
+    return xxhash.xxh64_intdigest(own, 0) - (1 << 63), sorted({_subtree_hash(pieces, e) for e in elements if e.tag in CONTAINERS and not e.aside
                    and any(piece and not piece.isspace() for piece in pieces[e.first:e.end])})
 
 
@@ -122,13 +136,7 @@ def main_text(page: str, template: set[int]) -> str:
     stays: pages that are copies of each other have their text in common, not just their template.
     """
     pieces, elements = parse(page)
-    mains = [e for e in elements if e.tag in MAIN]
-    kept = [not mains] * len(pieces)
-    for element in mains:
-        kept[element.first:element.end] = [True] * (element.end - element.first)
-    for element in elements:
-        if element.aside:
-            kept[element.first:element.end] = [False] * (element.end - element.first)
+    kept = _kept(pieces, elements)
     if template:
         whole = sum(len(piece or "") for piece, keep in zip(pieces, kept) if keep)
         for e in elements:
@@ -158,13 +166,16 @@ def extract(pages: DataFrame, *, key: str = "page_id", url: str = "url", page: s
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [template_candidates(value) for value in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.list_(pa.int64()))],
-                                             ["key", "host", "subtrees"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array([own for own, _ in found], pa.int64()),
+                 pa.array([subtrees for _, subtrees in found], pa.list_(pa.int64()))], ["key", "host", "own", "subtrees"])
 
     hosted = rows.select("key", F.try_parse_url("url", F.lit("HOST")).alias("host"), "page").where("host IS NOT NULL")
-    subtrees = (hosted.mapInArrow(candidates, f"key {kind}, host string, subtrees array<bigint>")
-                .select("key", "host", F.explode("subtrees").alias("subtree")))
-    recurring = subtrees.groupBy("host", "subtree").count().where(F.col("count") >= MANY_PAGES).drop("count")
+    ensure_rdd_checkpoint_dir(pages.sparkSession)
+    parsed = hosted.mapInArrow(candidates, f"key {kind}, host string, own long, subtrees array<bigint>").checkpoint()
+    subtrees = parsed.select("key", "host", "own", F.explode("subtrees").alias("subtree"))
+    recurring = (subtrees.select("host", "subtree", "own").distinct().groupBy("host", "subtree").count()
+                 .where(F.col("count") >= MANY_PAGES).drop("count"))
     templates = (subtrees.join(recurring, ["host", "subtree"]).groupBy(F.col("key").alias("own"))
                  .agg(F.collect_set("subtree").alias("template")))
 
