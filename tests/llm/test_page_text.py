@@ -37,3 +37,13 @@ def test_copies_of_a_page_with_several_containers_keep_their_text(spark):
     page = "<body><article>" + "".join(f"<section><p>{part}</p></section>" for part in parts) + "</article></body>"
     pages = spark.createDataFrame([(i, "http://a.example/", page) for i in range(12)], "page_id long, url string, html string")
     assert {r.text for r in page_text.extract(pages).collect()} == {"\n".join(parts)}
+
+
+def test_lists_that_recur_by_chance_on_a_large_host_stay(spark):
+    def page(i):
+        own = "<ul><li>Salt</li><li>Flour</li></ul>" if i % 20 == 0 else ""
+        return f"<body><div>Follow us</div><article><p>Recipe {i} is told here at some length.</p>{own}</article><div>Bye</div></body>"
+
+    pages = spark.createDataFrame([(i, "http://a.example/", page(i)) for i in range(240)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract(pages).collect()}
+    assert got[20] == "Recipe 20 is told here at some length.\nSalt\nFlour"

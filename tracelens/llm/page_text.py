@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tracelens.session import ensure_rdd_checkpoint_dir
 from tracelens.tables import read_table
 
-#: A container is part of the template if so many different pages of the host have it.
-MANY_PAGES = 10
+#: A container is part of the template if so many different pages of the host have it, and such a share of them:
+#: on a large host, short lists and tables of articles recur by chance.
+MANY_PAGES, SHARE = 10, 0.1
 
 #: Comments, declarations and tags; a tag's attribute values may hold ">".
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S)
@@ -174,8 +175,10 @@ def extract(pages: DataFrame, *, key: str = "page_id", url: str = "url", page: s
     ensure_rdd_checkpoint_dir(pages.sparkSession)
     parsed = hosted.mapInArrow(candidates, f"key {kind}, host string, own long, subtrees array<bigint>").checkpoint()
     subtrees = parsed.select("key", "host", "own", F.explode("subtrees").alias("subtree"))
+    hosts = parsed.select("host", "own").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     recurring = (subtrees.select("host", "subtree", "own").distinct().groupBy("host", "subtree").count()
-                 .where(F.col("count") >= MANY_PAGES).drop("count"))
+                 .where(F.col("count") >= MANY_PAGES).join(hosts, "host")
+                 .where(F.col("count") >= SHARE * F.col("pages")).select("host", "subtree"))
     templates = (subtrees.join(recurring, ["host", "subtree"]).groupBy(F.col("key").alias("own"))
                  .agg(F.collect_set("subtree").alias("template")))
 
