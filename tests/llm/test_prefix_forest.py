@@ -28,3 +28,10 @@ def test_odd_vectors_take_no_part(spark):
     got = sorted(tuple(r)[:3] for r in prefix_forest.nearest(table, table).collect())
     assert got == [(0, 1, 4), (0, 2, 5), (4, 1, 0), (4, 2, 5), (5, 1, 0), (5, 2, 4)]
     assert prefix_forest.nearest(table.limit(0), table).count() == 0
+
+
+def test_repeated_rows_push_no_neighbour_out(spark):
+    rows = [(i, [float(i), 1.0], 0) for i in range(40)]
+    table = spark.createDataFrame(rows * 2 + [rows[1]] * 11, SCHEMA)
+    found = prefix_forest.nearest(table, table.where("vec_id = 0")).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(i, i) for i in range(1, 11)]

@@ -44,6 +44,13 @@ def hash_strings(vectors: np.ndarray, normals: np.ndarray, offsets: np.ndarray)
     return np.ascontiguousarray((sides @ (1 << np.arange(BITS, dtype=np.int64)[::-1])).T)
 
 
+def first_of_each_id(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row per id; of an id's different vectors, the smallest by its parts from the first on."""
+    order = np.lexsort((*vectors.T[::-1], ids))
+    order = order[np.r_[True, ids[order][1:] != ids[order][:-1]][:len(ids)]]
+    return ids[order], vectors[order]
+
+
 class Forest:
     """The sorted hash strings of one block; equal vectors are one entry with their smallest ids."""
 
@@ -109,7 +116,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, wanted: int = 10, key: st
 
     ``queries`` has the columns of ``vectors``; a query's own id is no neighbour. Ties go to the smaller
     id. Null and zero vectors and those with null, NaN or infinite parts take no part, nor do vectors of
-    another length than the most common one. Rows that repeat an id count once. Queries are sent to
+    another length than the most common one. Rows that repeat an id count once, with the smallest of their vectors. Queries are sent to
     every block of the index and are read there a batch at a time.
     """
     index = usable(vectors, key, vector)
@@ -137,7 +144,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, wanted: int = 10, key: st
                     held.append((ids[i:j], parts[i:j]))
                     continue
                 if forest is None and held:
-                    forest = Forest(*map(np.concatenate, zip(*held)), normals, offsets, wanted)
+                    forest = Forest(*first_of_each_id(*map(np.concatenate, zip(*held))), normals, offsets, wanted)
                 found = list(forest.search(ids[i:j], parts[i:j])) if forest else []
                 columns = list(zip(*found)) if found else [[], [], []]
                 yield pa.RecordBatch.from_arrays(
