@@ -52,5 +52,13 @@ def test_groups_equal_brute_force(documents, monkeypatch):
     assert got == want
 
 
+def test_one_row_of_each_group_is_kept(spark, documents):
+    story, other = "one story that is told again and again", "a text without any copy at all"
+    docs = documents([(None, story), (7, story), (3, story), (3, story), (None, other), (None, other), (9, "short")])
+    kept = simhash.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r.text, r.doc_id) for r in kept.collect()} == {(other, None), (story, 3), ("short", 9)} and kept.count() == 3
+
+
 def test_empty_table(documents):
     assert simhash.near_duplicates(documents([(1, "a")]).limit(0)).count() == 0

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.llm.components import component_labels
-from tracelens.session import ensure_rdd_checkpoint_dir
+from tracelens.session import ensure_rdd_checkpoint_dir, fresh_work_dir
 from tracelens.tables import read_table
 
 BITS = 64
@@ -215,12 +215,18 @@ def near_duplicates(docs: DataFrame, *, words: int = 4, radius: int = 4, key: st
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep of each group of near-duplicate documents the one with the smallest id, with all its columns.
+    """Keep one row of each group of near-duplicate documents, with all its columns.
 
-    Documents without an id can't be told apart from their copies by id, and stay.
+    It is the one with the smallest id, and the first of those that repeat it. Documents without an id come last.
+    The rows are stored with a number, which tells them apart whatever their ids.
     """
-    copies = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    stored = fresh_work_dir(spark, "one_of_each_group")
+    docs.withColumn("stored_row", F.monotonically_increasing_id()).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "stored_row")
+    copies = (near_duplicates(rows.select(place.alias("place"), "text"), key="place")
+              .where(F.col("place.stored_row") != F.col("component_id.stored_row")).select("place.stored_row"))
+    return rows.join(copies, "stored_row", "left_anti").drop("stored_row")
 
 
 def near_duplicate_documents_job(spark: SparkSession, folder: str) -> DataFrame:
