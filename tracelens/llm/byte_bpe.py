@@ -34,6 +34,8 @@ STRETCHES = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 REMEMBERED_STRETCHES = 300_000
 #: Texts are encoded in blocks of about so many characters.
 BLOCK_CHARACTERS = 2_000_000
+#: Documents whose ids a task holds at once.
+BATCH = 1_000
 #: Byte b is written as the character with this code point plus b: none of them is white space.
 FIRST_CHARACTER = 0x100
 
@@ -128,44 +130,56 @@ class Encoder:
         return [b"".join(map(known, stretches)) for stretches in block]
 
 
-def encode_texts(docs: DataFrame, vocabulary: list[bytes], *, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _packed_lengths(packed: list[bytes]) -> pa.Array:
+    return pa.array([len(ids) // 4 for ids in packed], pa.int64())
+
+
+def _decode(packed: bytes, vocabulary: list[bytes]) -> bytes:
+    return b"".join(map(vocabulary.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+
+
+def encode_texts(docs: DataFrame, vocabulary: list[bytes], *, key: str = "doc_id", text: str = "text",
+                 decoded: bool = False) -> DataFrame:
     """One row per input row: the key, ``n_tokens`` and ``token_ids`` (packed little-endian uint32).
 
-    A null text counts as empty and has no ids; special tokens are ordinary text. Repeated rows
-    stay. Columns other than the key and the text are ignored, so their names can't clash. The work
-    is one narrow pass; the model goes along with the tasks and is bounded by the vocabulary.
+    With ``decoded``, also the bytes that the ids give again, worked out by the same task. A null text counts as
+    empty and has no ids; special tokens are ordinary text. Repeated rows stay. Columns other than the key and
+    the text are ignored, so their names can't clash. The work is one narrow pass; the model goes along with
+    the tasks and is bounded by the vocabulary.
     """
     model = sentencepiece_model(vocabulary)
+    names = ["key", "n_tokens", "token_ids", "decoded"][:3 + decoded]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)
-        for batch in batches:
-            ids = encoder.encode([value or "" for value in batch.column(1).to_pylist()])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                ["key", "n_tokens", "token_ids"])
+        for whole in batches:
+            for start in range(0, len(whole), BATCH):
+                batch = whole.slice(start, BATCH)
+                ids = encoder.encode([value or "" for value in batch.column(1).to_pylist()])
+                columns = [batch.column(0), _packed_lengths(ids), pa.array(ids, pa.binary())]
+                if decoded:
+                    columns.append(pa.array([_decode(own, vocabulary) for own in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    return (rows.mapInArrow(encode, f"key {kind}, n_tokens long, token_ids binary")
+    return (rows.mapInArrow(encode, f"key {kind}, n_tokens long, token_ids binary" + ", decoded binary" * decoded)
             .withColumnRenamed("key", key))
 
 
 def decode_ids(encoded: DataFrame, vocabulary: list[bytes], *, key: str = "doc_id",
                ids: str = "token_ids") -> DataFrame:
-    """The inverse of :func:`encode_texts`: ``decoded`` holds each row's bytes; null ids give none.
+    """The inverse of :func:`encode_texts` for stored ids: ``decoded`` holds each row's bytes; null ids give none.
 
     Returns the key, ``n_tokens``, ``token_ids`` and ``decoded``.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entry = vocabulary.__getitem__
         for batch in batches:
-            decoded = [b"".join(map(entry, np.frombuffer(packed or b"", "<u4").tolist()))
-                       for packed in batch.column(1).to_pylist()]
-            counts = [len(packed or b"") // 4 for packed in batch.column(1).to_pylist()]
+            packed = [own or b"" for own in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), batch.column(1), pa.array(decoded, pa.binary())],
+                [batch.column(0), _packed_lengths(packed), batch.column(1),
+                 pa.array([_decode(own, vocabulary) for own in packed], pa.binary())],
                 ["key", "n_tokens", "token_ids", "decoded"])
 
     rows = encoded.select(F.col(key).alias("key"), F.col(ids).alias("token_ids"))
@@ -182,14 +196,13 @@ def vocabulary_path(folder: str | None = None) -> str:
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as token ids: ``doc_id``, ``n_tokens``, ``token_ids`` and ``text``, decoded from the ids."""
     vocabulary = read_vocabulary(vocabulary_path())
-    return decode_ids(encode_texts(docs, vocabulary), vocabulary).select(
+    return encode_texts(docs, vocabulary, decoded=True).select(
         "doc_id", "n_tokens", "token_ids", F.col("decoded").cast("string").alias("text"))
 
 
 def encoded_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again: token count and the digests of ids and bytes."""
     vocabulary = read_vocabulary(vocabulary_path())
-    encoded = encode_texts(read_table(spark, folder, "documents"), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
+    return encode_texts(read_table(spark, folder, "documents"), vocabulary, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

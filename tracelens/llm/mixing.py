@@ -117,7 +117,10 @@ def mix(docs: DataFrame, *, key: str = "doc_id", text: str = "text", domain: Col
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents in their mixed amounts: each row as often as its epochs use it, with all its columns."""
+    """The documents in their mixed amounts: each row as often as its epochs use it, with all its columns.
+
+    Rows that share an id, or have none, are used alike: as often as the one of them that is used most.
+    """
     used = mix(docs).groupBy(F.col("doc_id").alias("used_id")).agg(F.max("copies").alias("used_copies"))
     return (docs.join(used, docs["doc_id"].eqNullSafe(used["used_id"]))
             .withColumn("used_copies", F.explode(F.sequence(F.lit(1), "used_copies")))

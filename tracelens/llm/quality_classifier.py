@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +24,10 @@ from tracelens.tables import read_table
 LEARNT_DOCUMENTS = 20_000
 #: A telling form occurs in at least this share of the unwanted documents learnt from, which bounds their number.
 LEAST_SHARE = 0.005
-#: Weights are the lower end of an interval of so many standard errors, and at least the least weight.
-ERRORS, LEAST_WEIGHT = 3.0, 1.0
+#: One form in so many is taken to tell anything, before it has been counted.
+TELLING_ONE_IN = 1_000
+#: Forms that weigh less after shrinking are noise.
+LEAST_WEIGHT = 0.5
 #: A document goes if its log-odds of being unwanted are above this: three to one or so.
 REJECTED_ABOVE = 1.0
 #: How many documents the rate of the level above counts for.
@@ -53,43 +56,79 @@ def word_forms(text: str | None) -> set[str]:
     return forms
 
 
-def _evidence(weights: dict[str, float], prior: float, clear: float, text: str | None) -> float:
-    found = weights.keys() & word_forms(text)
-    return prior + sum(weights[form] for form in found) if found else clear
+class Evidence(NamedTuple):
+    """What tells one kind of unwanted text: weights of forms, and log-odds with and without any such form."""
 
+    weights: dict[str, float]
+    prior: float
+    clear: float
 
-def fit_evidence(labelled: DataFrame) -> tuple[dict[str, float], float, float]:
-    """Learn from (``text``, ``unwanted``): the telling forms' weights, and the log-odds of being unwanted
-    before any telling form is seen and when a text has none."""
+    def log_odds(self, forms: set[str]) -> float:
+        found = self.weights.keys() & forms
+        odds = self.prior + sum(self.weights[form] for form in found) if found else self.clear
+        return min(max(odds, -500.0), 500.0)
+
+
+def shrunk_weight(own: int, others: int, all_own: int, all_others: int) -> float:
+    """The weight of a form found in ``own`` of ``all_own`` texts of a kind and in ``others`` of all the rest.
+
+    That is its log-odds ratio times the chance that it tells anything. The chance compares how likely the
+    counts are if the form favours the kind to an unknown degree with how likely they are if it doesn't.
+    """
+    both, share = own + others, all_own / (all_own + all_others)
+    by_luck = (math.lgamma(both + 1) - math.lgamma(own + 1) - math.lgamma(others + 1)
+               + own * math.log(share) + others * math.log(1 - share))
+    against = by_luck + math.log(both + 1) + math.log(TELLING_ONE_IN)
+    ratio = math.log((own + 0.5) / (all_own + 1)) - math.log((others + 0.5) / (all_others + 1))
+    return ratio / (1 + math.exp(min(against, 700.0)))
+
+
+def fit_evidence(labelled: DataFrame, kinds: list[str]) -> list[Evidence]:
+    """Learn from ``text`` and one boolean column per kind of unwanted text.
+
+    A kind that none or all of the texts belong to has no telling forms.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: tuple[Counter, Counter] = Counter(), Counter()
+        seen = [Counter() for _ in ["", *kinds]]
         for batch in batches:
-            for text, unwanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen[unwanted].update(word_forms(text) | {""})
-        forms = sorted(seen[0].keys() | seen[1].keys())
-        yield pa.RecordBatch.from_arrays([pa.array(forms, pa.string())] + [
-            pa.array([part[form] for form in forms], pa.int64()) for part in seen], ["form", "wanted", "unwanted"])
-
-    counts = (labelled.mapInArrow(count, "form string, wanted long, unwanted long")
-              .groupBy("form").agg(F.sum("wanted").alias("wanted"), F.sum("unwanted").alias("unwanted")).checkpoint())
+            for text, *own in zip(*(column.to_pylist() for column in batch.columns)):
+                forms = word_forms(text) | {""}
+                for counter, member in zip(seen, [True, *own]):
+                    if member:
+                        counter.update(forms)
+        forms = list(seen[0])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(forms, pa.string()), *[pa.array([part[form] for form in forms], pa.int64()) for part in seen]],
+            ["form", "n", *kinds])
+
+    counts = (labelled.select("text", *kinds)
+              .mapInArrow(count, "form string, n long" + "".join(f", `{kind}` long" for kind in kinds))
+              .groupBy("form").agg(*[F.sum(column).alias(column) for column in ["n", *kinds]]).checkpoint())
     total = counts.where("form = ''").first()
-    good, bad = (total["wanted"], total["unwanted"]) if total else (0, 0)
-    log_odds = F.log((F.col("unwanted") + 0.5) / (bad + 1.0)) - F.log((F.col("wanted") + 0.5) / (good + 1.0))
-    error = F.sqrt(1 / (F.col("unwanted") + 0.5) + 1 / (F.col("wanted") + 0.5))
-    telling = (counts.where(F.col("form") != "").where(F.col("unwanted") >= max(3, LEAST_SHARE * bad))
-               .select("form", (log_odds - ERRORS * error).alias("weight")).where(F.col("weight") >= LEAST_WEIGHT))
-    weights = {row["form"]: row["weight"] for row in telling.collect()}
-
-    def bare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    fitted = []
+    for kind in kinds:
+        own, everything = (total[kind], total["n"]) if total else (0, 0)
+        weights = {}
+        if 0 < own < everything:
+            often = counts.where("form <> ''").where(F.col(kind) >= max(3, LEAST_SHARE * own)).select("form", "n", kind)
+            for form, n, k in often.collect():
+                if (weight := shrunk_weight(k, n - k, own, everything - own)) >= LEAST_WEIGHT:
+                    weights[form] = weight
+        fitted.append(Evidence(weights, math.log((own + 0.5) / (everything - own + 0.5)), 0.0))
+
+    def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([not weights.keys() & word_forms(text) for text in batch.column(0).to_pylist()], pa.bool_()),
-                 batch.column(1)], ["bare", "unwanted"])
+            forms = [word_forms(text) for text in batch.column(0).to_pylist()]
+            for kind, evidence, members in zip(kinds, fitted, batch.columns[1:]):
+                left = [member for own, member in zip(forms, members.to_pylist()) if not evidence.weights.keys() & own]
+                yield pa.RecordBatch.from_arrays([pa.array([kind]), pa.array([sum(left)]), pa.array([len(left)])],
+                                                 ["kind", "own", "n"])
 
-    left = labelled.mapInArrow(bare, "bare boolean, unwanted boolean").where("bare").agg(
-        F.count_if("unwanted").alias("bad"), F.count_if(~F.col("unwanted")).alias("good")).first()
-    return weights, math.log((bad + 0.5) / (good + 0.5)), math.log((left["bad"] + 0.5) / (left["good"] + 0.5))
+    left = {row["kind"]: row for row in labelled.select("text", *kinds).mapInArrow(without, "kind string, own long, n long")
+            .groupBy("kind").agg(F.sum("own").alias("own"), F.sum("n").alias("n")).collect()}
+    return [evidence._replace(clear=math.log((left[kind]["own"] + 0.5) / (left[kind]["n"] - left[kind]["own"] + 0.5)))
+            if kind in left else evidence for kind, evidence in zip(kinds, fitted)]
 
 
 def _logit(rate: Column) -> Column:
@@ -116,48 +155,63 @@ def _rates(scored: DataFrame, levels: list[str]) -> DataFrame:
 
 
 def classify(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text",
-             host: str = "source", path: str = "lang") -> DataFrame:
+             host: str = "source", path: str = "lang", carried: str | None = None) -> DataFrame:
     """(key, ``evidence``, ``host_rate``, ``path_rate``, ``score``, ``kept``) for every row of ``docs``.
 
-    ``labels`` holds the key, ``quality`` (0: junk) and ``toxic`` (1: toxic); both kinds are unwanted,
-    and null labels say nothing. ``evidence`` and ``score`` are log-odds of being unwanted before and
+    ``labels`` holds the key, ``quality`` (0: junk) and ``toxic`` (1: toxic); both kinds are unwanted but learnt
+    apart, and null labels say nothing. ``evidence`` and ``score`` are log-odds of being unwanted before and
     after the site's rate is brought in; a document is kept if its score is not above REJECTED_ABOVE. Null hosts
     and paths are sites of their own. Null and empty texts show no form and are judged by the rest.
-    Repeated rows stay. Without usable labels everything is kept.
+    Repeated rows stay. Without usable labels everything is kept. The column ``carried``, if named, goes along.
     """
     ensure_rdd_checkpoint_dir(docs.sparkSession)
     known = (labels.where(f"`{key}` IS NOT NULL AND quality IS NOT NULL AND toxic IS NOT NULL")
-             .select(F.col(key).alias("label_key"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted"))
-             .orderBy(F.xxhash64("label_key"), "unwanted").limit(LEARNT_DOCUMENTS))
+             .select(F.col(key).alias("label_key"), (F.col("quality") == 0).alias("junk"), (F.col("toxic") == 1).alias("toxic"))
+             .orderBy(F.xxhash64("label_key"), "junk", "toxic").limit(LEARNT_DOCUMENTS))
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"),
-                       F.col(host).alias("host"), F.col(path).alias("path"))
-    learnt = rows.join(F.broadcast(known), F.col("key") == F.col("label_key")).select("text", "unwanted")
-    weights, prior, clear = fit_evidence(learnt)
+                       F.col(host).alias("host"), F.col(path).alias("path"), F.col(carried or key).alias("carried"))
+    learnt = rows.join(F.broadcast(known), F.col("key") == F.col("label_key")).select("text", "junk", "toxic")
+    kinds = fit_evidence(learnt, ["junk", "toxic"])
+
+    def log_odds(text: str | None) -> float:
+        forms = word_forms(text)
+        clean = sum(math.log1p(math.exp(kind.log_odds(forms))) for kind in kinds)  # minus the log of the chance
+        return clean + math.log(-math.expm1(-clean))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            evidence = [_evidence(weights, prior, clear, value) for value in batch.column(3).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(evidence, pa.float64())],
-                                             ["key", "host", "path", "evidence"])
-
-    kinds = {name: kind.simpleString() for name, kind in ((f.name, f.dataType) for f in rows.schema)}
-    scored = (rows.select("key", "host", "path", "text")
-              .mapInArrow(score, f"key {kinds['key']}, host {kinds['host']}, path {kinds['path']}, evidence double")
+            evidence = [log_odds(value) for value in batch.column(3).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], batch.column(4), pa.array(evidence, pa.float64())],
+                                             ["key", "host", "path", "carried", "evidence"])
+
+    types = {field.name: field.dataType.simpleString() for field in rows.schema}
+    scored = (rows.select("key", "host", "path", "text", "carried")
+              .mapInArrow(score, f"key {types['key']}, host {types['host']}, path {types['path']}, "
+                                 f"carried {types['carried']}, evidence double")
               .withColumn("chance", 1 / (1 + F.exp(-F.col("evidence")))).checkpoint())
     rates = _rates(scored, ["host", "path"]).select(
         F.col("host").alias("site_host"), F.col("path").alias("site_path"), "overall", "upper_rate", "rate")
     same = scored["host"].eqNullSafe(rates["site_host"]) & scored["path"].eqNullSafe(rates["site_path"])
+    extra = [F.col("carried").alias(carried)] if carried else []
     log_odds = F.col("evidence") + _logit(F.col("rate")) - _logit(F.col("overall"))
     return (scored.join(rates, same)
             .select(F.col("key").alias(key), "evidence", F.col("upper_rate").alias("host_rate"),
-                    F.col("rate").alias("path_rate"), log_odds.alias("score"))
-            .withColumn("kept", (F.col("score") <= REJECTED_ABOVE) if weights else F.lit(True)))
+                    F.col("rate").alias("path_rate"), log_odds.alias("score"), *extra)
+            .withColumn("kept", (F.col("score") <= REJECTED_ABOVE) if any(kind.weights for kind in kinds) else F.lit(True)))
 
 
 def wanted_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the classifier keeps, with all their columns; labels come from ``folder``."""
-    rejected = classify(docs, read_table(spark, folder, "labels")).where("NOT kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    """The documents that the classifier keeps, with all their columns; labels come from ``folder``.
+
+    Every row is judged by itself, also if it has no id or shares it with others.
+    """
+    # what a row is judged by, beside its id
+    marked = docs.select(F.struct("doc_id", F.xxhash64("text", "source", "lang").alias("mark")).alias("row"),
+                         "doc_id", "text", "source", "lang")
+    labels = read_table(spark, folder, "labels")
+    rejected = classify(marked, labels, carried="row").where("NOT kept").select("row.*").distinct().toDF("id", "mark")
+    same = docs["doc_id"].eqNullSafe(rejected["id"]) & (F.xxhash64(docs["text"], docs["source"], docs["lang"]) == rejected["mark"])
+    return docs.join(rejected, same, "left_anti")
 
 
 def classified_documents_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.session import ensure_rdd_checkpoint_dir
@@ -320,12 +320,12 @@ def repeats_at_ends(surroundings: DataFrame) -> DataFrame:
             .mapInArrow(search, "doc long, at long, size int"))
 
 
-def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", carried: list[str] = (),
+def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", carried: list[Column] = (),
                    whole_characters: bool = False) -> DataFrame:
     """(key, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` and, if asked for, ``carried``) for every row.
 
     ``kept`` holds the text's bytes without repeats; with ``whole_characters``, also without the rest of
-    a character that was cut in two. ``carried`` is a struct of the columns named so. Keys are whole
+    a character that was cut in two. ``carried`` is a struct of the columns given so. Keys are whole
     numbers. Null texts count as empty; null keys come before all others. Rows that repeat a key and
     its text are one document and get the same result; with another text they are documents of their
     own. Texts under LEAST bytes stay whole.
@@ -333,7 +333,7 @@ def remove_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     ensure_rdd_checkpoint_dir(docs.sparkSession)
     body = F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
     extra = ["carried"] if carried else []
-    others = [F.struct(*[F.col(c) for c in carried]).alias("carried")] if carried else []
+    others = [F.struct(*carried).alias("carried")] if carried else []
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("doc"),
                        F.crc32(body).bitwiseAND(F.lit(0xFFFF)).cast("int").alias("mark"), body.alias("text"), *others)
     place = [F.shiftright("at", OFFSET_BITS).cast("int").alias("mark"),
@@ -382,8 +382,10 @@ def documents_without_repeats(spark: SparkSession, docs: DataFrame, folder: str)
 
     A text of which nothing is left becomes empty; null texts stay null.
     """
-    cut = remove_repeats(docs, carried=docs.columns, whole_characters=True)
-    text = F.when(F.col("carried.text").isNotNull(), F.col("kept").cast("string"))
+    # the text goes through once, as the bytes to cut; of the column itself only whether it is null is carried
+    carried = [F.col(c).isNotNull().alias(c) if c == "text" else F.col(c) for c in docs.columns]
+    cut = remove_repeats(docs, carried=carried, whole_characters=True)
+    text = F.when(F.col("carried.text"), F.col("kept").cast("string"))
     new = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.char_length(text).cast("long"))
            .otherwise(F.col("carried.n_chars"))}
     return cut.select(*[new.get(c, F.col("carried")[c]).alias(c) for c in docs.columns])
