@@ -22,8 +22,9 @@ from tracelens.tables import read_table
 
 #: At most so many labelled documents are learnt from, picked by the hash of their key.
 LEARNT_DOCUMENTS = 20_000
-#: A telling form occurs in at least this share of the unwanted documents learnt from, which bounds their number.
-LEAST_SHARE = 0.005
+#: A telling form occurs in at least this share of a kind's documents learnt from. That bounds the number of forms,
+#: and keeps out words that only the copies of one document share.
+LEAST_SHARE = 0.02
 #: One form in so many is taken to tell anything, before it has been counted.
 TELLING_ONE_IN = 1_000
 #: Forms that weigh less after shrinking are noise.
@@ -64,9 +65,10 @@ class Evidence(NamedTuple):
     clear: float
 
     def log_odds(self, forms: set[str]) -> float:
-        found = self.weights.keys() & forms
-        odds = self.prior + sum(self.weights[form] for form in found) if found else self.clear
-        return min(max(odds, -500.0), 500.0)
+        """The strongest form counts in full and each further one half as much as the one before, since forms repeat
+        each other."""
+        found = sorted((self.weights[form] for form in self.weights.keys() & forms), reverse=True)
+        return self.prior + sum(weight / 2 ** i for i, weight in enumerate(found[:30])) if found else self.clear
 
 
 def shrunk_weight(own: int, others: int, all_own: int, all_others: int) -> float:
