@@ -5,7 +5,9 @@ import os
 import pytest
 
 from helpers import assert_same_rows, duck_rows
-from tracelens.plans import blocks, capacity, constraints, ingest, lifecycle, peaks, placement, usage, workload
+from tracelens.plans import (
+    blocks, capacity, constraints, ingest, integrity, lifecycle, peaks, placement, programs, runs, usage, workload,
+)
 
 CASES = {
     "cpu_distribution": (capacity.cpu_distribution_job, capacity.CPU_DISTRIBUTION_SQL),
@@ -71,6 +73,15 @@ CASES = {
     "trace_ingest": (ingest.trace_ingest_job, ingest.TRACE_INGEST_SQL),
     "task_resubmission_delay": (lifecycle.task_resubmission_delay_job, lifecycle.TASK_RESUBMISSION_DELAY_SQL),
     "machine_utilization_by_hour": (usage.machine_utilization_by_hour_job, usage.MACHINE_UTILIZATION_BY_HOUR_SQL),
+    "task_run_ledger": (runs.task_run_ledger_job, runs.TASK_RUN_LEDGER_SQL),
+    "wasted_cpu_by_outcome": (runs.wasted_cpu_by_outcome_job, runs.WASTED_CPU_BY_OUTCOME_SQL),
+    "machine_peak_allocation": (runs.machine_peak_allocation_job, runs.MACHINE_PEAK_ALLOCATION_SQL),
+    "cluster_demand_timeline": (runs.cluster_demand_timeline_job, runs.CLUSTER_DEMAND_TIMELINE_SQL),
+    "trace_integrity_audit": (integrity.trace_integrity_audit_job, integrity.TRACE_INTEGRITY_AUDIT_SQL),
+    "machine_attribute_history": (constraints.machine_attribute_history_job, constraints.MACHINE_ATTRIBUTE_HISTORY_SQL),
+    "constraint_coverage_by_attribute": (constraints.constraint_coverage_by_attribute_job, constraints.CONSTRAINT_COVERAGE_BY_ATTRIBUTE_SQL),
+    "job_task_completion_share": (programs.job_task_completion_share_job, programs.JOB_TASK_COMPLETION_SHARE_SQL),
+    "recurring_job_profile": (programs.recurring_job_profile_job, programs.RECURRING_JOB_PROFILE_SQL),
     "lost_capacity_breakdown": (capacity.lost_capacity_breakdown_job, capacity.LOST_CAPACITY_BREAKDOWN_SQL),
     "class_rate_report": (workload.class_rate_report_job, workload.CLASS_RATE_REPORT_SQL),
     "peak_eviction_breakdown": (peaks.peak_eviction_breakdown_job, peaks.PEAK_EVICTION_BREAKDOWN_SQL),

@@ -6,22 +6,22 @@ and equals the value (a NULL value: A exists); 1 (not equal) A is absent or
 differs (a NULL value: A absent); 2 / 3 A and the value are both integers and
 A < value / A > value. Other operators never hold.
 
-Eligibility is counted without pairing every task with every machine: tasks
-are grouped by their distinct constraint set, the machines meeting each
-positive constraint (or failing each negative one) are found by joins on the
-attribute name and value, and a set's eligible machines are those meeting all
-its positive constraints and failing none of its negative ones.
+Eligibility is counted without pairing constraints with machines. Machines are
+numbered, and every attribute value has a bitmap of the machines that hold it.
+The bitmaps of smaller and of greater values are running unions along the sorted
+values. A task's constraints are grouped into sets; a set's eligible machines are
+in all bitmaps of its positive constraints and in none of its negative ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions import is_integer_text
 from tracelens.plans.lifecycle import machine_current_state
 from tracelens.schemas import SCHEDULE
-from tracelens.session import fresh_work_dir
+from tracelens.session import ensure_rdd_checkpoint_dir, fresh_work_dir
 from tracelens.sources.state_table import KeyedStateTable
 from tracelens.tables import read_table
 
@@ -157,56 +157,162 @@ FROM x GROUP BY 1, 2, 3, 4 HAVING count(*) FILTER (WHERE NOT holds) > 0
 """
 
 
+def machine_attribute_history(machine_attributes: DataFrame) -> DataFrame:
+    """Per machine and attribute, the stretches of time over which a value held; ``valid_to`` is NULL for the last.
+
+    A NULL value equals another one, and setting a value again starts no new stretch. While an attribute is
+    deleted it has no row.
+    """
+    moments = machine_attributes.groupBy(*ATTR_KEY, "time").agg(
+        F.struct(F.bool_or(F.coalesce("attribute_deleted", F.lit(False))).alias("deleted"),
+                 F.max("attribute_value").alias("value")).alias("state"))
+    state = F.when(F.col("state.deleted"), F.struct(F.lit(True).alias("deleted"), F.lit(None).cast("string").alias("value"))
+                   ).otherwise(F.col("state"))
+    order = Window.partitionBy(*ATTR_KEY).orderBy("time")
+    changes = (moments.select(*ATTR_KEY, "time", state.alias("state"))
+               .withColumn("before", F.lag("state").over(order)).where(~F.col("state").eqNullSafe(F.col("before"))))
+    return (changes.withColumn("valid_to", F.lead("time").over(order)).where("NOT state.deleted")
+            .select(*ATTR_KEY, F.col("state.value").alias("attribute_value"), F.col("time").alias("valid_from"), "valid_to"))
+
+
+MACHINE_ATTRIBUTE_HISTORY_SQL = """
+WITH t AS (SELECT machine_id, attribute_name, time, bool_or(coalesce(attribute_deleted, false)) AS deleted,
+                  max(attribute_value) AS value FROM machine_attributes GROUP BY ALL),
+v AS (SELECT machine_id, attribute_name, time,
+             CASE WHEN deleted THEN 'deleted' WHEN value IS NULL THEN 'null' ELSE 'value ' || value END AS state FROM t),
+c AS (SELECT *, lag(state) OVER w AS before FROM v WINDOW w AS (PARTITION BY machine_id, attribute_name ORDER BY time)),
+s AS (SELECT *, lead(time) OVER (PARTITION BY machine_id, attribute_name ORDER BY time) AS valid_to
+      FROM c WHERE state IS DISTINCT FROM before)
+SELECT machine_id, attribute_name, CASE WHEN state <> 'null' THEN substr(state, 7) END AS attribute_value,
+       time AS valid_from, valid_to
+FROM s WHERE state <> 'deleted'
+"""
+
+
+def _in_service(machine_attributes: DataFrame, machine_events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The machines in service, and their current attributes (``machine_id``, ``attribute_name``, ``value``)."""
+    up = machine_current_state(machine_events).where("in_service").select("machine_id")
+    held = machine_attribute_state(machine_attributes).join(up, "machine_id", "left_semi")
+    return up, held.select(*ATTR_KEY, F.col("attribute_value").alias("value"))
+
+
+def constraint_coverage_by_attribute(
+    task_constraints: DataFrame, machine_attributes: DataFrame, machine_events: DataFrame
+) -> DataFrame:
+    """Per constraint, the tasks that ask for it, those with any constraint on its attribute, and the machines that satisfy it.
+
+    Machines are counted per attribute value. How many have a smaller or a greater number is a running sum along
+    the sorted numbers of machines and constraints, so that neither is joined with the other.
+    """
+    up, held = _in_service(machine_attributes, machine_events)
+    machines = up.select(F.count("*").alias("machines"))
+    asked = _task_constraints(task_constraints)
+    tasks = asked.select("attribute_name", *TASK).distinct().groupBy("attribute_name").agg(F.count("*").alias("attribute_tasks"))
+    constraints = asked.groupBy("attribute_name", "comparison_operator", "attribute_value").agg(F.count("*").alias("constrained_tasks"))
+
+    values = held.groupBy("attribute_name", "value").agg(F.count("*").alias("equal"))
+    having = values.groupBy("attribute_name").agg(F.sum("equal").alias("having"))
+    numbers = (values.select("attribute_name", _as_int(F.col("value")).alias("number"), "equal")
+               .unionByName(constraints.select("attribute_name", _as_int(F.col("attribute_value")).alias("number"), F.lit(0).alias("equal")))
+               .where("number IS NOT NULL").groupBy("attribute_name", "number").agg(F.sum("equal").alias("own")))
+    name = Window.partitionBy("attribute_name")
+    ranks = (numbers.withColumn("through", F.sum("own").over(name.orderBy("number")))
+             .select("attribute_name", "number", (F.col("through") - F.col("own")).alias("less"),
+                     (F.sum("own").over(name) - F.col("through")).alias("greater")))
+
+    op, no_value = F.col("comparison_operator"), F.col("attribute_value").isNull()
+    n = {c: F.coalesce(c, F.lit(0)) for c in ("having", "equal", "less", "greater")}
+    matching = F.when(no_value, n["having"]).otherwise(n["equal"])
+    return (constraints.withColumn("number", _as_int(F.col("attribute_value")))
+            .join(tasks, "attribute_name").join(having, "attribute_name", "left")
+            .join(values.withColumnRenamed("value", "attribute_value"), ["attribute_name", "attribute_value"], "left")
+            .join(ranks, ["attribute_name", "number"], "left").join(F.broadcast(machines))
+            .select("attribute_name", "comparison_operator", "attribute_value", "constrained_tasks", "attribute_tasks",
+                    F.when(op == 0, matching).when(op == 1, F.col("machines") - matching)
+                    .when(op == 2, n["less"]).when(op == 3, n["greater"]).otherwise(0).alias("satisfying_machines")))
+
+
+CONSTRAINT_COVERAGE_BY_ATTRIBUTE_SQL = """
+WITH s AS (""" + MACHINE_ATTRIBUTE_STATE_SQL + """),
+r AS (SELECT *, CASE event_type WHEN 1 THEN 2 WHEN 2 THEN 1 WHEN 0 THEN 0 ELSE -1 END AS rk FROM machine_events),
+l AS (SELECT machine_id, max(time) AS lt FROM r GROUP BY machine_id),
+up AS (SELECT r.machine_id FROM r JOIN l ON r.machine_id = l.machine_id AND r.time = l.lt
+       GROUP BY r.machine_id HAVING max(r.rk) <> 2),
+c AS (SELECT attribute_name, comparison_operator, attribute_value, count(DISTINCT (job_id, task_index)) AS constrained_tasks
+      FROM task_constraints GROUP BY ALL),
+n AS (SELECT attribute_name, count(DISTINCT (job_id, task_index)) AS attribute_tasks FROM task_constraints GROUP BY 1),
+x AS (SELECT c.attribute_name, c.comparison_operator, c.attribute_value, """ + _HOLDS_SQL + """ AS holds
+      FROM c CROSS JOIN up LEFT JOIN s a ON a.machine_id = up.machine_id AND a.attribute_name = c.attribute_name),
+k AS (SELECT attribute_name, comparison_operator, attribute_value, count(*) FILTER (WHERE holds) AS satisfying_machines
+      FROM x GROUP BY ALL)
+SELECT c.*, n.attribute_tasks, coalesce(k.satisfying_machines, 0) AS satisfying_machines
+FROM c JOIN n USING (attribute_name) LEFT JOIN k ON k.attribute_name = c.attribute_name
+  AND k.comparison_operator = c.comparison_operator AND k.attribute_value IS NOT DISTINCT FROM c.attribute_value
+"""
+
+
+def machine_bitmaps(machine_attributes: DataFrame, machine_events: DataFrame) -> tuple[DataFrame, int]:
+    """(``attribute_name``, ``value``, ``bucket``, ``bits``) of the machines in service, and how many these are.
+
+    Bit i of bucket b stands for one machine. A bitmap is kept for each value of an attribute.
+    """
+    up, held = _in_service(machine_attributes, machine_events)
+    numbered = up.withColumn("place", F.row_number().over(Window.orderBy("machine_id")))  # one fixed cluster's machines
+    bits = (held.join(numbered, "machine_id").groupBy("attribute_name", "value", F.bitmap_bucket_number("place").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+    return bits, up.count()
+
+
 def constraint_eligible_machines(
     task_constraints: DataFrame, machine_attributes: DataFrame, machine_events: DataFrame
 ) -> DataFrame:
     """Per constrained task: its distinct constraints and the in-service machines meeting all of them."""
-    up = machine_current_state(machine_events).where(F.col("in_service")).select("machine_id")
-    n_up = up.select(F.count(F.lit(1))).scalar()
-    attrs = machine_attribute_state(machine_attributes).join(up, "machine_id", "left_semi").select(
-        *ATTR_KEY, F.col("attribute_value").alias("a"))
-
-    tc = _task_constraints(task_constraints)
-    cons = F.struct("comparison_operator", "attribute_name", "attribute_value")
-    tasks = tc.groupBy(*TASK).agg(F.array_sort(F.collect_list(cons)).alias("cset"))
-    tasks = tasks.withColumn("set_id", F.sha2(F.to_json("cset"), 256))
-    sets = tasks.select("set_id", "cset").dropDuplicates(["set_id"])
-    members = sets.select("set_id", F.explode("cset").alias("c")).select("set_id", "c.*")
+    ensure_rdd_checkpoint_dir(task_constraints.sparkSession)
+    bits, n_up = machine_bitmaps(machine_attributes, machine_events)
+    bits = bits.checkpoint()
+    constraint = ["comparison_operator", "attribute_name", "attribute_value"]
+    asked = _task_constraints(task_constraints)
+    tasks = (asked.groupBy(*TASK).agg(F.array_sort(F.collect_list(F.struct(*constraint))).alias("wanted"))
+             .withColumn("set_id", F.sha2(F.to_json("wanted"), 256)))
+    sets = tasks.groupBy("set_id").agg(F.any_value("wanted").alias("wanted"))
+    members = sets.select("set_id", F.inline("wanted")).checkpoint()
+    distinct = members.select(*constraint).distinct()
+
+    # the machines that hold the value, or any value
+    of_name = bits.groupBy("attribute_name", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
     op = F.col("comparison_operator")
-    kinds = members.groupBy("set_id").agg(
-        F.count(F.lit(1)).alias("constraints"),
-        F.count_if(op.isin(0, 2, 3)).alias("n_pos"),
-        F.count_if(~op.isin(0, 1, 2, 3)).alias("n_bad"),
-    )
-
-    distinct_c = members.select("comparison_operator", "attribute_name", "attribute_value").distinct()
-    cv, a = F.col("attribute_value"), F.col("a")
-    # machines having the named attribute, tested against each distinct constraint on that name
-    on_name = distinct_c.join(attrs, "attribute_name")
-    eq = F.when(cv.isNull(), F.lit(True)).otherwise(F.coalesce(a == cv, F.lit(False)))
-    ai, ci = _as_int(a), _as_int(cv)
-    meets_pos = (((op == 0) & eq) | ((op == 2) & F.coalesce(ai < ci, F.lit(False)))
-                 | ((op == 3) & F.coalesce(ai > ci, F.lit(False))))
-    fails_neg = (op == 1) & eq
-    key = ["comparison_operator", "attribute_name", "attribute_value"]
-    hits = on_name.where(meets_pos | fails_neg).select(*key, "machine_id", meets_pos.alias("pos"))
-    c_match = [members[k].eqNullSafe(hits[k]) for k in key]
-    set_hits = members.join(hits, c_match).select(members["set_id"], hits["machine_id"], hits["pos"])
-
-    pos_ok = (set_hits.where(F.col("pos")).groupBy("set_id", "machine_id").agg(F.count(F.lit(1)).alias("k"))
-              .join(kinds.select("set_id", "n_pos"), "set_id")
-              .where(F.col("k") == F.col("n_pos")).select("set_id", "machine_id"))
-    neg_fail = set_hits.where(~F.col("pos")).select("set_id", "machine_id").distinct()
-    with_pos = (pos_ok.join(neg_fail, ["set_id", "machine_id"], "left_anti")
-                .groupBy("set_id").agg(F.count(F.lit(1)).alias("ok")))
-    neg_only = neg_fail.groupBy("set_id").agg(F.count(F.lit(1)).alias("failing"))
-
-    per_set = kinds.join(with_pos, "set_id", "left").join(neg_only, "set_id", "left").select(
-        "set_id", "constraints",
-        F.when(F.col("n_bad") > 0, F.lit(0))
-        .when(F.col("n_pos") > 0, F.coalesce("ok", F.lit(0)))
-        .otherwise(n_up - F.coalesce("failing", F.lit(0))).cast("long").alias("eligible_machines"),
-    )
+    equal = distinct.where(op.isin(0, 1) & F.col("attribute_value").isNotNull()).join(
+        bits.withColumnRenamed("value", "attribute_value"), ["attribute_name", "attribute_value"])
+    holding = distinct.where(op.isin(0, 1) & F.col("attribute_value").isNull()).join(of_name, "attribute_name")
+    # the machines whose number is beyond the constraint's: running unions from either end
+    numbers = bits.select("attribute_name", "bucket", _as_int(F.col("value")).alias("number"), "bits").where("number IS NOT NULL")
+    limits = (distinct.where(op.isin(2, 3)).withColumn("number", _as_int(F.col("attribute_value"))).where("number IS NOT NULL")
+              .join(numbers.select("attribute_name", "bucket").distinct(), "attribute_name"))
+    line = numbers.unionByName(limits, allowMissingColumns=True)
+    along = Window.partitionBy("attribute_name", "bucket")
+    beyond = [F.bitmap_or_agg("bits").over(along.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)) for order in
+              ((F.asc("number"), F.col("bits").isNotNull()), (F.desc("number"), F.col("bits").isNotNull()))]
+    compared = line.withColumn("below", beyond[0]).withColumn("above", beyond[1]).where("bits IS NULL").select(
+        *constraint, "bucket", F.when(op == 2, F.col("below")).otherwise(F.col("above")).alias("bits"))
+    columns = [*constraint, "bucket", "bits"]
+    found = (equal.select(*columns).unionByName(holding.select(*columns)).unionByName(compared)
+             .select(*[F.col(c).alias(f"found_{c}") for c in constraint], "bucket", "bits"))
+
+    same = [F.col(c).eqNullSafe(F.col(f"found_{c}")) for c in constraint]
+    positive = op != 1
+    per_bucket = (members.join(found, same).select("set_id", "bucket", "comparison_operator", "bits")
+                  .groupBy("set_id", "bucket").agg(
+                      F.count_if(positive).alias("positive"), F.bitmap_and_agg(F.when(positive, F.col("bits"))).alias("meeting"),
+                      F.bitmap_or_agg(F.when(~positive, F.col("bits"))).alias("failing")))
+    joined = (per_bucket.select("set_id", "bucket", "positive", F.bitmap_count("failing").alias("failing"), F.explode(F.array("meeting", "failing")).alias("bits"))
+              .groupBy("set_id", "bucket", "positive", "failing").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("either")))
+    kinds = members.groupBy("set_id").agg(F.count("*").alias("constraints"), F.count_if(positive).alias("n_positive"))
+    # machines that meet the positive constraints and fail no negative one: those in either bitmap less the failing ones
+    whole = F.col("positive") == F.col("n_positive")
+    per_set = kinds.join(joined, "set_id", "left").groupBy("set_id", "constraints", "n_positive").agg(
+        F.sum(F.when(whole, F.col("either") - F.col("failing"))).alias("meeting"), F.sum("failing").alias("failing")).select(
+        "set_id", "constraints", F.when(F.col("n_positive") > 0, F.coalesce("meeting", F.lit(0)))
+        .otherwise(n_up - F.coalesce("failing", F.lit(0))).cast("long").alias("eligible_machines"))
     return tasks.join(per_set, "set_id").select(*TASK, "constraints", "eligible_machines")
 
 
@@ -259,3 +365,21 @@ def constraint_eligible_machines_job(spark: SparkSession, folder: str) -> DataFr
     return constraint_eligible_machines(
         read_table(spark, folder, "task_constraints"), read_table(spark, folder, "machine_attributes"),
         read_table(spark, folder, "machine_events"))
+
+
+def machine_attribute_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of time over which each machine held each attribute value.
+
+    Reads the trace tables in ``folder``.
+    """
+    return machine_attribute_history(read_table(spark, folder, "machine_attributes"))
+
+
+def constraint_coverage_by_attribute_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per constraint, the tasks that ask for it and the machines in service that satisfy it.
+
+    Reads the trace tables in ``folder``.
+    """
+    return constraint_coverage_by_attribute(
+        read_table(spark, folder, "task_constraints"), read_table(spark, folder, "machine_attributes"),
+        read_table(spark, folder, "machine_events"))

@@ -295,8 +295,8 @@ FROM task_events WHERE machine_id IS NOT NULL GROUP BY machine_id
 _OUTCOME = {3: "fail", 4: "finish", 5: "kill", 6: "lost"}
 
 
-def job_outcomes(job_events: DataFrame) -> DataFrame:
-    """Jobs per (class, final outcome); the outcome is the latest terminal event, else 'running'."""
+def outcome_of_each_job(job_events: DataFrame) -> DataFrame:
+    """(``job_id``, ``scheduling_class``, ``outcome``); the outcome is the latest terminal event, else 'running'."""
     terminal = F.col("event_type").between(FAIL, LOST)
     per_job = job_events.groupBy("job_id").agg(
         F.max(F.when(terminal, F.struct("time", "event_type"))).alias("last"),
@@ -305,9 +305,12 @@ def job_outcomes(job_events: DataFrame) -> DataFrame:
     outcome = F.lit("running")
     for code, name in sorted(_OUTCOME.items(), reverse=True):
         outcome = F.when(F.col("last.event_type") == code, F.lit(name)).otherwise(outcome)
-    return per_job.groupBy("scheduling_class", outcome.alias("outcome")).agg(
-        F.count(F.lit(1)).alias("jobs")
-    )
+    return per_job.select("job_id", "scheduling_class", outcome.alias("outcome"))
+
+
+def job_outcomes(job_events: DataFrame) -> DataFrame:
+    """Jobs per (class, final outcome)."""
+    return outcome_of_each_job(job_events).groupBy("scheduling_class", "outcome").agg(F.count(F.lit(1)).alias("jobs"))
 
 
 JOB_OUTCOMES_SQL = """
@@ -324,8 +327,11 @@ FROM c LEFT JOIN l ON c.job_id = l.job_id GROUP BY 1, 2
 """
 
 
-def job_duration_by_class(job_events: DataFrame) -> DataFrame:
-    """Per class: jobs, mean and max time from earliest SUBMIT to the first terminal row after it."""
+def job_durations(job_events: DataFrame) -> DataFrame:
+    """(``job_id``, ``scheduling_class``, ``d``): time from earliest SUBMIT to the first terminal row after it.
+
+    Jobs that began or ended outside the trace are left out.
+    """
     starts = job_events.groupBy("job_id").agg(
         F.min(F.when(F.col("event_type") == SUBMIT, F.col("time"))).alias("start"),
         F.max("scheduling_class").alias("scheduling_class"),
@@ -340,8 +346,12 @@ def job_duration_by_class(job_events: DataFrame) -> DataFrame:
     sentinel = (F.col("start") == 0) | (F.col("start") == TIME_AFTER_TRACE) | (F.col("end") == 0) | (
         F.col("end") == TIME_AFTER_TRACE
     )
-    d = ends.where(~sentinel).withColumn("d", F.col("end") - F.col("start"))
-    return d.groupBy("scheduling_class").agg(
+    return ends.where(~sentinel).select("job_id", "scheduling_class", (F.col("end") - F.col("start")).alias("d"))
+
+
+def job_duration_by_class(job_events: DataFrame) -> DataFrame:
+    """Per class: jobs, mean and max duration."""
+    return job_durations(job_events).groupBy("scheduling_class").agg(
         F.count(F.lit(1)).alias("jobs"),
         F.avg("d").alias("mean_duration"),
         F.max("d").alias("max_duration"),
