@@ -1,3 +1,7 @@
+import time
+
+import pytest
+
 from tracelens.llm import page_text
 
 #: A made-up page with everything around its article that goes.
@@ -13,6 +17,35 @@ def test_article_without_its_surroundings():
     assert page_text.main_text("a < b <p>c", set()) == "a < b\nc"
 
 
+ARTICLE = "<h1>Head</h1><p>The story is told here at some length.</p>"
+TOLD = "Head\nThe story is told here at some length."
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="layout has-sidebar"><article>{ARTICLE}</article><div class="sidebar">Links</div></div>',
+    f'<div class="post with-comments">{ARTICLE}</div>',
+    f'<section class="related-work">{ARTICLE}</section>',
+    f'<section class="share-price">{ARTICLE}</section>',
+    f'<section id="menu-of-the-day">{ARTICLE}</section>',
+    f'<form action="/"><article>{ARTICLE}</article><button>Send</button></form>',
+    f'<div class="banner">{ARTICLE}</div>',
+    f'<article>{ARTICLE}</article><article class="comment"><p>First! {"And so on. " * 30}</p></article>',
+    f'<article>{ARTICLE}</article><section class="comments"><article>First! {"And so on. " * 30}</article></section>',
+    f'<main>{ARTICLE}</main><div class="related"><article>Another story</article></div>',
+    f'</i></div><aside>Links</aside>{ARTICLE}',
+])
+def test_the_article_stays_and_comments_go(page):
+    assert page_text.main_text(f"<html><body>{page}</body></html>", set()) == TOLD
+
+
+@pytest.mark.parametrize("part", ["<div ", "<div>", "</p>", "<div>a", "<!x", "<a b='", '<a b="', "<div><p>x</div></b>", "<li>a<ul>"])
+def test_time_grows_with_the_page(part):
+    """A megabyte of broken or deeply nested markup takes seconds."""
+    start = time.monotonic()
+    page_text.main_text(part * (1_000_000 // len(part)), {1})
+    assert time.monotonic() - start < 60
+
+
 def test_containers_that_recur_on_a_host_go(spark):
     def page(i):
         return f"<body><div>Follow us on every channel</div><div><p>Story {i} is told here at some length.</p></div></body>"

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,8 +26,8 @@ from tracelens.tables import read_table
 #: on a large host, short lists and tables of articles recur by chance.
 MANY_PAGES, SHARE = 10, 0.1
 
-#: Comments, declarations and tags; a tag's attribute values may hold ">".
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S)
+#: Comments, declarations and tags. Attribute values in quotes may hold ">"; elsewhere a "<" ends a broken tag.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:"[^"]*"|'[^']*'|[^<>"'])*+)>""", re.S)
 #: Elements whose content is not markup.
 RAW = {"script", "style", "template", "noscript", "iframe", "textarea", "title", "svg"}
 #: Elements without content.
@@ -35,14 +37,20 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
 #: Elements that hold no article text, wherever they stand.
-ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
-#: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
+ASIDE = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "head"}
+#: Elements that do so only if they hold most of it: some sites put whole pages in one form.
+DOUBTFUL = {"form", "header"}
+#: Classes, ids and roles of menus, notices, adverts and the like. A longer name that has one of these as a part says
+#: nothing: "has-sidebar" is a page with a sidebar, "share-price" a section on shares.
 ASIDE_NAMES = {
-    "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "consent", "contentinfo", "cookie", "cookies", "footer", "masthead", "menu", "menubar", "modal", "nav", "navbar",
-    "navigation", "newsletter", "notice", "popup", "promo", "related", "respond", "share", "sharing", "sidebar",
-    "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "ad", "ad-container", "ad-slot", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs",
+    "consent", "contentinfo", "cookie", "cookie-banner", "cookie-consent", "cookie-notice", "cookies", "footer", "masthead",
+    "menu", "menubar", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
+    "related-articles", "related-posts", "share", "share-buttons", "sharing", "sidebar", "site-footer", "site-header",
+    "social", "social-share", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Those of what readers write.
+COMMENT_NAMES = {"comment", "comment-form", "comment-list", "comments", "comments-area", "replies", "respond"}
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""", re.I)
 #: Elements that may be part of a template. Paragraphs and headings are not: a repeated sentence is text.
 CONTAINERS = {"div", "section", "ul", "ol", "dl", "table", "header", "figure", "fieldset", "center"}
@@ -50,31 +58,54 @@ MAIN = {"article", "main"}
 
 
 class Element(NamedTuple):
-    """An element and the range of text pieces that it holds."""
+    """An element, the range of text pieces that it holds, and the hash of its subtree.
+
+    ``aside`` tells whether it belongs to the article: 0 yes, 1 unless it holds most of the text, 2 no.
+    """
 
     tag: str
-    aside: bool
+    aside: int
     first: int
     end: int
+    subtree: int
+
+
+def _aside(tag: str, attributes: str, in_main: bool) -> int:
+    names = set(" ".join(x.strip("\"'") for x in NAMES.findall(attributes)).lower().split())
+    if tag in ASIDE or names & COMMENT_NAMES:
+        return 2 if tag not in ("html", "body") else 0
+    doubtful = tag in DOUBTFUL and not (tag == "header" and in_main) or names & ASIDE_NAMES
+    return int(bool(doubtful) and tag not in MAIN and tag not in ("html", "body"))
 
 
 def parse(page: str) -> tuple[list[str | None], list[Element]]:
     """A page's text pieces, None where a block ends, and its elements in the order in which they close.
 
     Elements that are never closed end with the one around them, paragraphs and list items with the next.
+    A subtree's hash is made of its own text and the hashes of its children. The time grows with the page,
+    also if it is deeply nested or its markup broken.
     """
     pieces: list[str | None] = []
     elements: list[Element] = []
-    open_elements: list[tuple[str, bool, int]] = []
+    stack: list[tuple[str, int, int, xxhash.xxh64]] = []
+    opened: Counter[str] = Counter()
     at = 0
 
-    def close(depth: int) -> None:
-        while len(open_elements) > depth:
-            elements.append(Element(*open_elements.pop(), len(pieces)))
+    def close() -> None:
+        tag, aside, first, subtree = stack.pop()
+        opened[tag] -= 1
+        elements.append(Element(tag, aside, first, len(pieces), subtree.intdigest() - (1 << 63)))
+        if stack:
+            stack[-1][3].update(subtree.digest())
+
+    def add(text: str) -> None:
+        pieces.append(text)
+        if stack:
+            stack[-1][3].update(" ".join(text.split()).encode())
 
     while found := MARKUP.search(page, at):
         if found.start() > at:
-            pieces.append(page[at:found.start()])
+            add(page[at:found.start()])
         at = found.end()
         closing, tag, attributes = found.groups()
         if tag is None:
@@ -89,45 +120,57 @@ def parse(page: str) -> tuple[list[str | None], list[Element]]:
         elif tag == "br":
             pieces.append(" ")
         if closing:
-            depth = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == tag), None)
-            if depth is not None:
-                close(depth)
+            while opened[tag]:
+                last = stack[-1][0] == tag
+                close()
+                if last:
+                    break
         elif tag not in VOID and tag not in INLINE and not attributes.endswith("/"):
-            if tag in ("p", "li") and any(name == tag for name, _, _ in open_elements[-1:]):
-                close(len(open_elements) - 1)
-            names = " ".join(x.strip("\"'") for x in NAMES.findall(attributes)).lower()
-            aside = tag in ASIDE or bool(ASIDE_NAMES & set(re.split(r"[\s_-]+", names)))
-            if tag == "header" and not any(name in MAIN for name, _, _ in open_elements):
-                aside = True
-            open_elements.append((tag, aside and tag not in MAIN and tag not in ("body", "html"), len(pieces)))
-    pieces.append(page[at:])
-    close(0)
+            if tag in ("p", "li") and stack and stack[-1][0] == tag:
+                close()
+            stack.append((tag, _aside(tag, attributes, any(opened[name] for name in MAIN)), len(pieces), xxhash.xxh64(tag)))
+            opened[tag] += 1
+    add(page[at:])
+    while stack:
+        close()
     return pieces, elements
 
 
-def _subtree_hash(pieces: list[str | None], element: Element) -> int:
-    text = "\n".join(" ".join((piece or "\n").split()) for piece in pieces[element.first:element.end])
-    return xxhash.xxh64_intdigest(f"{element.tag} {text}", 0) - (1 << 63)
+def _within(elements: Iterable[Element], n: int) -> list[bool]:
+    """Which of n pieces are in any of the elements."""
+    change = [0] * (n + 1)
+    for element in elements:
+        change[element.first] += 1
+        change[element.end] -= 1
+    return [depth > 0 for depth in accumulate(change[:-1])]
+
+
+def _text_before(pieces: list[str | None], kept: list[bool]) -> list[int]:
+    """The kept characters before each piece and in all, without white space at either end of a piece."""
+    return [0, *accumulate(len(piece.strip()) if keep and piece else 0 for piece, keep in zip(pieces, kept))]
 
 
 def _kept(pieces: list[str | None], elements: list[Element]) -> list[bool]:
-    """Which pieces are in an article, if the page marks any, and in no aside."""
-    mains = [e for e in elements if e.tag in MAIN]
-    kept = [not mains] * len(pieces)
-    for element in mains:
-        kept[element.first:element.end] = [True] * (element.end - element.first)
-    for element in elements:
-        if element.aside:
-            kept[element.first:element.end] = [False] * (element.end - element.first)
-    return kept
+    """Which pieces are in an article, if the page marks any with text, and in no aside."""
+    never = _within((e for e in elements if e.aside == 2), len(pieces))
+    article = _within((e for e in elements if e.tag in MAIN and e.aside == 0), len(pieces))
+    kept = [own and not out for own, out in zip(article, never)]
+    before = _text_before(pieces, kept)
+    if not before[-1]:
+        kept = [not out for out in never]
+        before = _text_before(pieces, kept)
+    asides = _within((e for e in elements if e.aside == 1 and 2 * (before[e.end] - before[e.first]) <= before[-1]), len(pieces))
+    return [own and not out for own, out in zip(kept, asides)]
 
 
 def template_candidates(page: str) -> tuple[int, list[int]]:
     """A hash of the page's own text, and those of the containers with text that may belong to the site's template."""
     pieces, elements = parse(page)
-    own = " ".join(" ".join(piece or " " for piece, keep in zip(pieces, _kept(pieces, elements)) if keep).split())
-    return xxhash.xxh64_intdigest(own, 0) - (1 << 63), sorted({_subtree_hash(pieces, e) for e in elements if e.tag in CONTAINERS and not e.aside
-                   and any(piece and not piece.isspace() for piece in pieces[e.first:e.end])})
+    kept = _kept(pieces, elements)
+    own = " ".join(" ".join(piece or " " for piece, keep in zip(pieces, kept) if keep).split())
+    before = _text_before(pieces, kept)
+    return xxhash.xxh64_intdigest(own, 0) - (1 << 63), sorted(
+        {e.subtree for e in elements if e.tag in CONTAINERS and before[e.end] > before[e.first]})
 
 
 def main_text(page: str, template: set[int]) -> str:
@@ -139,12 +182,10 @@ def main_text(page: str, template: set[int]) -> str:
     pieces, elements = parse(page)
     kept = _kept(pieces, elements)
     if template:
-        whole = sum(len(piece or "") for piece, keep in zip(pieces, kept) if keep)
-        for e in elements:
-            if e.tag in CONTAINERS and not e.aside and _subtree_hash(pieces, e) in template:
-                own = sum(len(piece or "") for piece, keep in zip(pieces[e.first:e.end], kept[e.first:e.end]) if keep)
-                if 2 * own < whole:
-                    kept[e.first:e.end] = [False] * (e.end - e.first)
+        before = _text_before(pieces, kept)
+        recurring = _within((e for e in elements if e.tag in CONTAINERS and e.subtree in template
+                             and 2 * (before[e.end] - before[e.first]) < before[-1]), len(pieces))
+        kept = [own and not out for own, out in zip(kept, recurring)]
     blocks, block = [], []
     for piece, keep in [*zip(pieces, kept), (None, True)]:
         if piece is None:
