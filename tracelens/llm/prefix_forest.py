@@ -126,8 +126,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, wanted: int = 10, key: st
         return empty
     length, blocks = lengths["length"], lengths["count"] // BLOCK + 1
     index = index.where(F.size("vector") == length)
-    sample = np.array([row["vector"] for row in
-                       index.orderBy(F.xxhash64("id"), "id").limit(SAMPLED).select("vector").collect()])
+    # about twice as many as are kept, so that few are sent to the driver
+    picked = index.where(F.pmod(F.xxhash64("id"), F.lit(lengths["count"] // (2 * SAMPLED) + 1)) == 0)
+    sample = np.array([row["vector"] for row in (picked if picked.count() else index).orderBy(F.xxhash64("id"), "id")
+                       .limit(SAMPLED).select("vector").collect()])
     normals, offsets = planes(sample)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,7 @@ RUNS = re.compile(f"[a-zÀ-ÿ]{{{LETTERS},}}")
 COUNTED = 32
 #: About so many words are searched together as one cell, and compared one by one as one leaf.
 CELL, LEAF = 16_384, 48
-#: The upper levels are laid out by so many words, picked by their hash.
+#: The upper levels are laid out by about so many words at most, picked by their hash.
 SAMPLED = 65_536
 #: A change that is still open, and one that isn't allowed.
 FREE, SPENT = -1, -2
@@ -149,7 +149,8 @@ def upper_levels(words: DataFrame) -> tuple[dict[int, Split | int], int]:
     never what is found. Lengths that the sample lacks share one cell each, numbered from the length.
     """
     total = words.count()
-    sample = [row["word"] for row in words.orderBy(F.xxhash64("word"), "word").limit(SAMPLED).select("word").collect()]
+    picked = F.pmod(F.xxhash64("word"), F.lit(total // SAMPLED + 1)) == 0
+    sample = [row["word"] for row in words.where(picked).select("word").collect()]
     lengths = np.array([len(word) for word in sample], np.int64)
     cells = 0
 

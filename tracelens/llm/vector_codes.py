@@ -153,7 +153,9 @@ def compress_vectors(vectors: DataFrame, *, key: str = "vec_id", vector: str = "
         raise ValueError(f"vectors of length {length} can't be cut into {PARTS} equal parts")
     rows = rows.where(F.size("values") == length)
     blocks = packed_blocks(rows, length).checkpoint()
-    first = rows.orderBy(F.col("id").asc_nulls_last(), "values").limit(ENTRIES).select("values").collect()
+    # cut to size by a task, before anything is sent to the driver
+    first = (rows.orderBy(F.col("id").asc_nulls_last(), "values").limit(ENTRIES)
+             .agg(F.array_sort(F.collect_list(F.struct(F.col("id").isNull().alias("unnamed"), "id", "values")))).first()[0])
     codebooks = np.array([row["values"] for row in first], np.int64).reshape(-1, PARTS, length // PARTS).swapaxes(0, 1)
     if first:
         for _ in range(ROUNDS):
