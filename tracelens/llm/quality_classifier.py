@@ -27,8 +27,8 @@ LEARNT_DOCUMENTS = 20_000
 LEAST_SHARE = 0.02
 #: One form in so many is taken to tell anything, before it has been counted.
 TELLING_ONE_IN = 1_000
-#: Forms that weigh less after shrinking are noise.
-LEAST_WEIGHT = 0.5
+#: Forms that weigh less after shrinking are left out: a text with nothing else speaks for itself.
+LEAST_WEIGHT = 2.0
 #: A document goes if its log-odds of being unwanted are above this: three to one or so.
 REJECTED_ABOVE = 1.0
 #: How many documents the rate of the level above counts for.
