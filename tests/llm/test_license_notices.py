@@ -1,3 +1,5 @@
+import random
+
 from tracelens.llm import license_notices
 
 
@@ -37,5 +39,35 @@ def test_gpl_headers_and_titles(documents):
     assert [rows[i].labels for i in range(7)] == ["gpl-3", "gpl-2", "gpl-2", "gpl-3", "gpl-2", "lgpl", "agpl-3"]
 
 
+def test_labels_equal_a_comparison_at_every_start(documents):
+    rng = random.Random(7)
+    texts = []
+    for notice in license_notices.NOTICES * 6:
+        words = notice.opening.split()
+        for _ in range(rng.randint(0, len(words) // 3 + 1)):  # some changes are too many
+            words[rng.randrange(len(words))] = rng.choice(["the", "license", "software", "other"])
+        ahead = rng.choices(["the", "software", "license", "of", "x"], k=rng.randint(0, 6))
+        texts.append(" ".join([*ahead, *words[rng.randint(0, 2):], notice.key_phrase]))
+
+    def labels(text):
+        found = text.split()
+        for notice in license_notices.NOTICES:
+            opening = notice.opening.split()
+            most = max(sum(0 <= start + i < len(found) and found[start + i] == word for i, word in enumerate(opening))
+                       for start in range(-len(opening), len(found)))
+            if f" {notice.key_phrase} " in f" {text} " and most >= license_notices.AGREEING * len(opening):
+                yield notice.label
+        yield from (label for phrase, label in license_notices.PHRASES.items() if f" {phrase} " in f" {text} ")
+
+    rows = scan(documents, texts)
+    expected = [",".join(sorted(set(labels(text)))) for text in texts]
+    assert [rows[i].labels for i in range(len(texts))] == expected and "" in expected
+
+
+def test_rare_words_are_indexed():
+    notice = license_notices.Notice("x", "a b c d e f g h", "a b")
+    assert license_notices.indexed_places(notice, dict(zip("abcdefgh", [9, 9, 9, 1, 9, 2, 0, 3]))) == [6, 3, 5, 7]
+
+
 def test_empty_table(documents):
     assert license_notices.scan_notices(documents([(1, "a")]).limit(0)).count() == 0

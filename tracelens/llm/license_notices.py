@@ -1,13 +1,15 @@
 """Finding licence notices in texts.
 
 Plain phrases are found wherever their words stand together. Beyond them, notices are found by a
-positional index of their words: every place of such a word in a text says where the notice would
-start. There the notice is laid over the text and compared word by word, and its key phrase has to be
-in the text.
+positional index of their rarest words. A place of such a word in a text says where the notice would
+start; where two of them agree on a start, the notice is laid over the text and compared word by word, and
+its key phrase has to be in the text. A notice has so many words in the index that two of them stand in
+every text that agrees well enough: the index saves comparisons and loses no notice.
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,9 +61,26 @@ NOTICES = [
            "permission to use copy modify and or distribute this software"),
     Notice("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     Notice("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    Notice("cc-by", "licensed under a creative commons attribution 4 0 international license",
+           "creative commons attribution 4 0"),
+    Notice("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license",
+           "creative commons attribution noncommercial 4 0"),
+    Notice("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license",
+           "creative commons attribution sharealike 4 0"),
+    Notice("cc0", "has waived all copyright and related or neighboring rights to this work",
+           "all copyright and related or neighboring rights"),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain",
+           "free and unencumbered software"),
+    Notice("zlib", "this software is provided as is without any express or implied warranty in no event will the authors "
+           "be held liable for any damages arising from the use of this software",
+           "in no event will the authors be held liable"),
+    Notice("bsl-1", "distributed under the boost software license version 1 0", "boost software license"),
+    Notice("epl-2", "made available under the terms of the eclipse public license 2 0", "eclipse public license"),
 ]
 #: The share of a notice's words that must agree.
 AGREEING = 0.75
+#: Words of the index that must agree on where a notice starts before it is compared.
+VOTES = 2
 
 
 def notice_words(text: Column) -> Column:
@@ -88,21 +107,46 @@ def phrase_places(found: Column, joined: Column, phrase: str) -> Column:
                       F.filter(every, lambda at: _stands(found, phrase.split(), at)))
 
 
-def notice_agreement(found: Column, joined: Column, notice: Notice) -> Column:
-    """The largest share of a notice's words that a text has in place; 0 if its key phrase is not there."""
+def word_spread(words: DataFrame, notices: list[Notice]) -> dict[str, int]:
+    """In how many rows of ``words`` each word of the notices stands."""
+    asked = sorted({word for notice in notices for word in notice.opening.split()})
+    held = words.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, asked)))).alias("word"))
+    return {**dict.fromkeys(asked, 0), **{row["word"]: row["count"] for row in held.groupBy("word").count().collect()}}
+
+
+def indexed_places(notice: Notice, spread: dict[str, int]) -> list[int]:
+    """Places of the notice's rarest words by ``spread``, VOTES more than may differ."""
+    opening = notice.opening.split()
+    differing = len(opening) - math.ceil(AGREEING * len(opening))
+    return sorted(range(len(opening)), key=lambda at: (spread[opening[at]], opening[at], at))[:differing + VOTES]
+
+
+def notice_agreement(found: Column, joined: Column, notice: Notice, places: list[int]) -> Column:
+    """The largest share of a notice's words that a text has in place; 0 if its key phrase is not there.
+
+    ``places`` are the words of the notice in the index. Shares below AGREEING may come out smaller.
+    """
     opening = notice.opening.split()
-    index = {word: [at for at, other in enumerate(opening) if other == word] for word in opening}
-    entries = F.create_map(*[part for word, places in index.items() for part in (F.lit(word), F.array(*map(F.lit, places)))])
-    starts = F.array_distinct(F.flatten(F.transform(
-        F.filter(F.transform(found, lambda word, i: F.struct(i.alias("at"), F.try_element_at(entries, word).alias("places"))),
-                 lambda x: x["places"].isNotNull()),
-        lambda x: F.transform(x["places"], lambda place: x["at"] - place))))
+    postings: dict[str, list[int]] = {}
+    for place in places:
+        postings.setdefault(opening[place], []).append(place)
+    entries = F.create_map(*[part for word, own in postings.items() for part in (F.lit(word), F.array(*map(F.lit, own)))])
+    hits = F.filter(F.transform(found, lambda word, i: F.struct(i.alias("at"), F.try_element_at(entries, word).alias("places"))),
+                    lambda hit: hit["places"].isNotNull())
+    starts = F.sort_array(F.flatten(F.transform(
+        hits, lambda hit: F.transform(hit["places"], lambda place: hit["at"] - place))))
+
+    def agreed(sorted_starts: Column) -> Column:
+        return F.array_distinct(F.filter(
+            sorted_starts, lambda start, i: F.coalesce(F.get(sorted_starts, i + (VOTES - 1)) == start, F.lit(False))))
 
     def share(start: Column) -> Column:
         same = F.filter(F.array(*map(F.lit, opening)), lambda word, offset: F.get(found, start + offset) == word)
         return F.size(same) / len(opening)
 
-    best = F.coalesce(F.array_max(F.transform(starts, share)), F.lit(0.0))
+    # a one-element array holds the sorted starts, so that they are worked out once and not for every start
+    candidates = F.flatten(F.transform(F.array(starts), agreed))
+    best = F.coalesce(F.array_max(F.transform(candidates, share)), F.lit(0.0))
     return F.when(joined.contains(f" {notice.key_phrase} "), best).otherwise(F.lit(0.0))
 
 
@@ -117,6 +161,7 @@ def scan_notices(docs: DataFrame, *, key: str = "doc_id", text: str = "text", ph
     """
     phrases, notices = PHRASES if phrases is None else phrases, NOTICES if notices is None else notices
     texts = docs.select(F.col(key).alias("key"), notice_words(F.col(text).cast("string")).alias("words"))
+    spread = word_spread(texts, notices)
     found, joined = F.col("words"), F.col("joined")
     read = texts.select("key", "words", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("joined"))
     seen = read.select(
@@ -124,7 +169,7 @@ def scan_notices(docs: DataFrame, *, key: str = "doc_id", text: str = "text", ph
         F.array(*[F.struct(F.lit(label).alias("label"), phrase_places(found, joined, phrase).alias("places"))
                   for phrase, label in phrases.items()]).alias("phrases"),
         F.array(*[F.struct(F.lit(notice.label).alias("label"),
-                           notice_agreement(found, joined, notice).alias("share"))
+                           notice_agreement(found, joined, notice, indexed_places(notice, spread)).alias("share"))
                   for notice in notices]).alias("notices"))
     places = F.flatten("phrases.places")
     base = F.transform(F.filter("phrases", lambda x: F.size(x["places"]) > 0), lambda x: x["label"])
