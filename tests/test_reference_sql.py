@@ -6,7 +6,8 @@ import pytest
 
 from helpers import assert_same_rows, duck_rows
 from tracelens.plans import (
-    blocks, capacity, constraints, ingest, integrity, lifecycle, peaks, placement, programs, runs, usage, workload,
+    blocks, capacity, constraints, diagnosis, ingest, integrity, lifecycle, peaks, placement, programs, runs, sample, usage,
+    workload,
 )
 
 CASES = {
@@ -82,6 +83,10 @@ CASES = {
     "constraint_coverage_by_attribute": (constraints.constraint_coverage_by_attribute_job, constraints.CONSTRAINT_COVERAGE_BY_ATTRIBUTE_SQL),
     "job_task_completion_share": (programs.job_task_completion_share_job, programs.JOB_TASK_COMPLETION_SHARE_SQL),
     "recurring_job_profile": (programs.recurring_job_profile_job, programs.RECURRING_JOB_PROFILE_SQL),
+    "straggler_tasks": (diagnosis.straggler_tasks_job, diagnosis.STRAGGLER_TASKS_SQL),
+    "machine_removal_impact": (diagnosis.machine_removal_impact_job, diagnosis.MACHINE_REMOVAL_IMPACT_SQL),
+    "cpi_by_machine_load": (diagnosis.cpi_by_machine_load_job, diagnosis.CPI_BY_MACHINE_LOAD_SQL),
+    "trace_job_sample": (sample.trace_job_sample_job, sample.TRACE_JOB_SAMPLE_SQL),
     "lost_capacity_breakdown": (capacity.lost_capacity_breakdown_job, capacity.LOST_CAPACITY_BREAKDOWN_SQL),
     "class_rate_report": (workload.class_rate_report_job, workload.CLASS_RATE_REPORT_SQL),
     "peak_eviction_breakdown": (peaks.peak_eviction_breakdown_job, peaks.PEAK_EVICTION_BREAKDOWN_SQL),

@@ -14,12 +14,12 @@ import inspect
 from pyspark.sql import SparkSession
 
 from tracelens.plans import (
-    blocks, capacity, constraints, export, ingest, integrity, lifecycle, models, peaks, placement, programs, report, runs,
-    usage, workload,
+    blocks, capacity, constraints, diagnosis, export, ingest, integrity, lifecycle, models, peaks, placement, programs,
+    report, runs, sample, usage, workload,
 )
 
-_MODULES = [capacity, workload, placement, usage, peaks, lifecycle, runs, programs, constraints, integrity, ingest, export,
-            report, models, blocks]
+_MODULES = [capacity, workload, placement, usage, peaks, lifecycle, runs, diagnosis, sample, programs, constraints, integrity,
+            ingest, export, report, models, blocks]
 
 
 def analyses() -> dict:
