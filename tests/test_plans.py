@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracelens.plans import capacity, peaks, placement, usage, workload
+from tracelens.sources import lines
 from tracelens.tables import read_table
 
 
@@ -117,3 +118,10 @@ def test_a_third_of_rows_in_one_job_gives_the_same_answer(spark):
         mine = [r for r in rows if r[5] == c]
         evicted = {(r[1], r[2]) for r in mine if r[4] == 2}
         assert got[c][0] == len(mine) and got[c][1] == len(evicted)
+
+
+def test_quarantine_splits_each_line_once(spark):
+    shard_lines = spark.createDataFrame([("task_events/part-00000-of-00500.csv.gz", 1, "1,,x")], "file string, line_no long, line string")
+    rejected = lines.quarantine(lines.classify(shard_lines))
+    assert rejected._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [r.reason for r in rejected.collect()] == ["field_count"]

@@ -79,11 +79,14 @@ def status(table_name: Column, text: Column, fields: Column, tables=schemas.TABL
 
 
 def classify(lines: DataFrame, tables=schemas.TABLES) -> DataFrame:
-    """Add ``table_name`` and ``status`` to raw lines. Each line is split once, in a column of its own."""
+    """Add ``table_name`` and ``status`` to raw lines.
+
+    Each line is split once: the fields leave a generator, below which no filter on ``status`` can be moved.
+    """
     with_text = lines.select(
         "file", "line_no", "line", table_of(F.col("file")).alias("table_name"), body(F.col("line")).alias("text")
     )
-    split = with_text.withColumn("fields", F.split("text", ",", -1))
+    split = with_text.select("*", F.explode(F.array(F.split("text", ",", -1))).alias("fields"))
     return split.withColumn("status", status(F.col("table_name"), F.col("text"), F.col("fields"), tables)).drop(
         "text", "fields")
 
