@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.sources.paths import is_missing_path
@@ -58,10 +58,10 @@ class KeyedStateTable:
                 raise
             return []
 
-    def _append_log(self, version: int, batch_id, kind: str) -> None:
-        entry = self.spark.createDataFrame(
-            [(version, None if batch_id is None else str(batch_id), kind)], _LOG)
-        entry.coalesce(1).write.mode("overwrite").json(f"{self.path}/_log/n={version}")
+    def _append_log(self, version: int, batch_id, kind: str) -> Row:
+        entry = Row(version=version, batch_id=None if batch_id is None else str(batch_id), kind=kind)
+        self.spark.createDataFrame([entry], _LOG).coalesce(1).write.mode("overwrite").json(f"{self.path}/_log/n={version}")
+        return entry
 
     def _live(self, log) -> list[int]:
         snaps = [r["version"] for r in log if r["kind"] == "snapshot"]
@@ -89,14 +89,12 @@ class KeyedStateTable:
         if batch_id is None or not any(r["batch_id"] == str(batch_id) for r in log):
             nxt = max((r["version"] for r in log), default=-1) + 1
             rows.write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
-            self._append_log(nxt, batch_id, "delta")
-            log = self._log()
+            log = [*log, self._append_log(nxt, batch_id, "delta")]
             if len(self._live(log)) > self.compact_every:
-                self._compact(log)
-                log = self._log()
+                log = [*log, self._compact(log)]
         return self._fold(log)
 
-    def _compact(self, log) -> None:
+    def _compact(self, log) -> Row:
         nxt = max(r["version"] for r in log) + 1
         self._fold(log).write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
-        self._append_log(nxt, None, "snapshot")
+        return self._append_log(nxt, None, "snapshot")
