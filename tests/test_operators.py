@@ -8,11 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from helpers import assert_same_rows
+from tracelens import schemas
 from tracelens.operators.correlation import paired_correlations
 from tracelens.operators.first_rows import earliest_per_key, sum_at_earliest
 from tracelens.operators.quantiles import exact_quantiles, rank_of
 from tracelens.operators.range_join import points_in_intervals
 from tracelens.operators.topk import top_k
+from tracelens.plans import blocks
 
 
 def brute_quantile(values, p):
@@ -122,3 +125,14 @@ def test_top_k_ranks_by_order(spark):
     df = spark.createDataFrame([(i, i % 5) for i in range(50)], "id int, v int")
     got = [tuple(r) for r in top_k(df, [F.col("v").desc(), F.col("id").asc()], 3).orderBy("rank").collect()]
     assert got == [(1, 4, 4), (2, 9, 4), (3, 14, 4)]
+
+
+def test_estimated_quantile_is_ranked_without_a_shuffle_of_values(spark, scratch):
+    usage = spark.range(1000).select(*[
+        (F.col("id").cast("double") if name in ("cpu_rate", "canonical_memory_usage") else F.lit(None)).cast(kind).alias(name)
+        for name, kind, _ in schemas.COLUMNS["task_usage"]])
+    usage.write.parquet(f"{scratch}/task_usage.parquet")
+    ranked = blocks.approx_quantile_job(spark, scratch)
+    assert "Join" not in ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows([tuple(r) for r in ranked.collect()],
+                     [(m, 1000, 899.0, 899.0, True) for m in ("cpu_rate", "canonical_memory_usage")])

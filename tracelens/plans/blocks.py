@@ -231,18 +231,17 @@ def approx_quantile_job(spark: SparkSession, folder: str) -> DataFrame:
     metrics = ["cpu_rate", "canonical_memory_usage"]
     exact = exact_quantiles(u, metrics, [0.9])
     est = u.agg(*[approx_quantile(m, 0.9).alias(m) for m in metrics]).first()
-    rows = []
-    for m in metrics:
-        e, a = exact[(m, 0.9)], est[m]
-        rows.append((m, e, a))
-    got = spark.createDataFrame(rows, "metric string, exact double, estimate double")
-    stats = u.select(F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("x"))
-                                         for m in metrics])).alias("s")).select("s.*")
-    ranks = stats.join(got, "metric").groupBy("metric", "exact", "estimate").agg(
-        F.count("x").alias("n"),
-        F.count_if(F.col("x") < F.col("estimate")).alias("below"),
-        F.count_if(F.col("x") <= F.col("estimate")).alias("upto"),
-    )
+    # counted in place: a join on the metric would bring all values of a metric into one task
+    per_metric = [F.struct(
+        F.lit(m).alias("metric"),
+        F.lit(exact[(m, 0.9)]).cast("double").alias("exact"),
+        F.lit(est[m]).cast("double").alias("estimate"),
+        F.count(m).alias("n"),
+        F.count_if(F.col(m) < F.lit(est[m]).cast("double")).alias("below"),
+        F.count_if(F.col(m) <= F.lit(est[m]).cast("double")).alias("upto"),
+    ) for m in metrics]
+    ranks = (u.agg(F.count(F.lit(1)).alias("rows"), F.array(*per_metric).alias("ranks")).where("rows > 0")
+             .select(F.inline("ranks")))
     pos = F.ceil(F.col("n") * F.lit(0.9))
     tol = F.col("n") * F.lit(0.01)
     return ranks.select("metric", "n", "exact", "estimate",
