@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracelens.functions import percentage
 from tracelens.plans.usage import job_usage_summary
-from tracelens.plans.workload import job_durations, outcome_of_each_job
+from tracelens.plans.workload import job_durations, final_job_outcomes
 from tracelens.schemas import FINISH
 from tracelens.tables import read_table
 
@@ -36,7 +36,7 @@ def recurring_job_profile(job_events: DataFrame, task_usage: DataFrame) -> DataF
     users = (job_events.where("user IS NOT NULL").select("job_id", "user").distinct().join(program, "job_id")
              .groupBy("logical_job_name").agg(F.count_distinct("user").alias("users"))
              .withColumnRenamed("logical_job_name", "program"))
-    jobs = (program.join(outcome_of_each_job(job_events).select("job_id", "outcome"), "job_id")
+    jobs = (program.join(final_job_outcomes(job_events).select("job_id", "outcome"), "job_id")
             .join(job_durations(job_events).select("job_id", "d"), "job_id", "left")
             .join(job_usage_summary(task_usage).select("job_id", "cpu_seconds"), "job_id", "left"))
     profile = jobs.groupBy("logical_job_name").agg(

@@ -295,7 +295,7 @@ FROM task_events WHERE machine_id IS NOT NULL GROUP BY machine_id
 _OUTCOME = {3: "fail", 4: "finish", 5: "kill", 6: "lost"}
 
 
-def outcome_of_each_job(job_events: DataFrame) -> DataFrame:
+def final_job_outcomes(job_events: DataFrame) -> DataFrame:
     """(``job_id``, ``scheduling_class``, ``outcome``); the outcome is the latest terminal event, else 'running'."""
     terminal = F.col("event_type").between(FAIL, LOST)
     per_job = job_events.groupBy("job_id").agg(
@@ -310,7 +310,7 @@ def outcome_of_each_job(job_events: DataFrame) -> DataFrame:
 
 def job_outcomes(job_events: DataFrame) -> DataFrame:
     """Jobs per (class, final outcome)."""
-    return outcome_of_each_job(job_events).groupBy("scheduling_class", "outcome").agg(F.count(F.lit(1)).alias("jobs"))
+    return final_job_outcomes(job_events).groupBy("scheduling_class", "outcome").agg(F.count(F.lit(1)).alias("jobs"))
 
 
 JOB_OUTCOMES_SQL = """
