@@ -46,11 +46,11 @@ def test_dedup_emits_each_row_once_across_restarts(spark, scratch):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in te.distinct().collect()])
 
 
-def test_state_is_kept_on_disk_and_the_session_stays_as_it_was(spark, scratch):
+def test_dedup_keeps_its_state_on_disk_and_the_session_as_it_was(spark, scratch):
     name = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(name)
-    table_from_csv(spark, "job_events", JOBS_A).write.parquet(f"{scratch}/in")
-    jobs.job_status(_stream(spark, f"{scratch}/in", "job_events"), f"{scratch}/t", f"{scratch}/ck")
+    table_from_csv(spark, "task_events", "1,,1,0,,0,u,0,0,0.5,0.5,0,0").write.parquet(f"{scratch}/in")
+    jobs.dedup_task_events(_stream(spark, f"{scratch}/in", "task_events"), f"{scratch}/out", f"{scratch}/ck")
     offsets = spark.read.text(f"{scratch}/ck/offsets/0").collect()
     assert any("RocksDBStateStoreProvider" in r["value"] for r in offsets)
     assert spark.conf.get(name) == before
