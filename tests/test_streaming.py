@@ -56,6 +56,17 @@ def test_dedup_keeps_its_state_on_disk_and_the_session_as_it_was(spark, scratch)
     assert spark.conf.get(name) == before
 
 
+def test_dedup_looks_each_row_up_once(spark, scratch, monkeypatch):
+    started, start = [], jobs._start_with_state_on_disk
+    monkeypatch.setattr(jobs, "_start_with_state_on_disk", lambda *given: started.append(start(*given)) or started[-1])
+    te = table_from_csv(spark, "task_events", "\n".join(["1,,1,0,,0,,,0,,,,"] * 2 + [f"2,,1,{i},5,1,u,0,0,0.5,0.5,0," for i in range(5)]))
+    te.write.parquet(f"{scratch}/in")
+    got = jobs.dedup_task_events(_stream(spark, f"{scratch}/in", "task_events"), f"{scratch}/out", f"{scratch}/ck")
+    assert got.count() == 6
+    lookups = [op["customMetrics"]["rocksdbGetCount"] for p in started[0].recentProgress for op in p["stateOperators"]]
+    assert sum(lookups) == 7
+
+
 def test_hourly_counts_and_bursts(spark, scratch):
     inbox = f"{scratch}/in"
     rows = "\n".join(f"{t},,1,{i},7,2,u,{c},0,,,," for i, (t, c) in enumerate(
