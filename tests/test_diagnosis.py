@@ -35,6 +35,16 @@ def test_a_run_is_hit_by_the_first_removal_after_its_start(spark):
     assert_same_rows([tuple(r) for r in got], [(1, 20, 2, 0.5, 0, 1, 10.0), (1, 50, 1, 0.25, 1, 0, None), (2, 7, 0, 0.0, 0, 0, None)])
 
 
+def test_cpi_by_load_with_repeats_nulls_and_unknown_machines(spark):
+    """Job 7 usually needs 2 on machine 1 and 3 elsewhere, job 8 needs 4, job 9 nothing. Machine 2 has no events."""
+    usage = spark.createDataFrame(
+        [(600000000, 7, 1, 0.25, 1.0), (600000000, 7, 1, 0.25, 1.0), (600000000, 8, 1, None, 4.0), (900000000, 7, 1, 0.125, 4.0),
+         (900000000, 7, None, 0.125, 3.0), (900000000, 7, 2, 0.25, None), (900000000, 9, 2, 0.25, 0.0)],
+        "start_time long, job_id long, machine_id long, cpu_rate double, cycles_per_instruction double")
+    got = diagnosis.cpi_by_machine_load(usage, table_from_csv(spark, "machine_events", "0,1,0,p,1,1")).collect()
+    assert_same_rows([tuple(r) for r in got], [(5, 3, 2.0, 2 / 3), (1, 1, 4.0, 2.0), (None, 3, 1.5, 1.0)])
+
+
 def test_larger_samples_keep_what_smaller_ones_keep(spark):
     jobs = spark.range(2000).withColumnRenamed("id", "job_id")
     small, large = ({r.job_id for r in jobs.where(sample.is_chosen(jobs.job_id, percent)).collect()} for percent in (10, 30))

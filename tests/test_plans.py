@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tracelens.plans import capacity, peaks, placement, usage, workload
+from tracelens.plans import capacity, diagnosis, peaks, placement, usage, workload
 from tracelens.sources import lines
 from tracelens.tables import read_table
 
@@ -51,6 +51,13 @@ def test_rates_and_lost_capacity_scan_once(spark, folder):
     assert p.count("FileScan parquet") == 1 and "Window" not in p
 
 
+def test_cpi_by_load_reads_measurements_once_and_shuffles_them_by_machine(spark, folder):
+    us, me = read_table(spark, folder, "task_usage"), read_table(spark, folder, "machine_events")
+    p = plan(diagnosis.cpi_by_machine_load(us, me))
+    assert len(re.findall("ReadSchema: struct<.*cpu_rate", p)) == 1
+    assert "window_start" not in "".join(re.findall("Exchange .*", p))
+
+
 def test_filters_reach_the_scan(spark, folder):
     ev = read_table(spark, folder, "task_events")
     p = plan(ev.where(F.col("event_type") == 2).select("machine_id"))

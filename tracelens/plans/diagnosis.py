cpi_by_machine_load: shuffle the measurements once, by machine

Symptom: Over 0.06 GB of input the query wrote 110 MB of shuffle data and read as much.
Evidence: The plan read task_usage twice and shuffled nearly every row by machine, window and job, then by machine, then by job and platform. Summing up per machine, window and job first hardly made fewer rows (1,156,933 became 1,151,467).
Fix: Measurements are shuffled by machine, where they get their load and the machine's capacity. They are then summed up per job, platform and load band, and a job's usual figure comes from these sums instead of a join. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 334 -> 195 s, shuffle 1.28 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.12 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 337 -> 173 MB; at 6 GB of input CPU 1002 -> 479 s, shuffle 7.87 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.72 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 808 -> 320 MB; with hot keys, at 1 GB of input CPU 267 -> 237 s, shuffle 1.26 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.13 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 337 -> 171 MB.

@@ -118,21 +118,24 @@ FROM d LEFT JOIN n ON n.machine_id = d.machine_id AND n.removal_time = d.removal
 def cpi_by_machine_load(task_usage: DataFrame, machine_events: DataFrame) -> DataFrame:
     """Cycles per instruction by how loaded the machine was, in tenths of its first CPU capacity.
 
-    ``relative_cpi`` sets each measurement against the mean of its job on machines of the same platform. The rows
-    are summed up per machine, 5-minute window and job first; only these sums are joined.
+    ``relative_cpi`` sets each measurement against the mean of its job on machines of the same platform. The
+    measurements are shuffled once, by machine, which serves their load as well as the machine's capacity. After that
+    only their sums per job, platform and band are needed.
     """
-    cpi = F.col("cycles_per_instruction")
-    sums = task_usage.groupBy("machine_id", usage_window("start_time").alias("window_start"), "job_id").agg(
-        F.count("*").alias("usage_rows"), F.sum("cpu_rate").alias("cpu"), F.sum(cpi).alias("cpi"), F.count(cpi).alias("measured"))
+    usage = task_usage.select("machine_id", usage_window("start_time").alias("window_start"), "job_id", "cpu_rate",
+                              F.col("cycles_per_instruction").alias("cpi"))
     machines = machine_current_state(machine_events).select("machine_id", "platform_id").join(
         initial_rows(machine_events).groupBy("machine_id").agg(F.max("cpus").alias("capacity")), "machine_id", "left")
-    load = F.sum("cpu").over(Window.partitionBy("machine_id", "window_start")) / F.nullif(F.col("capacity"), F.lit(0.0))
-    placed = sums.join(machines, "machine_id", "left").withColumn("load_band", F.floor(10 * F.round(load, 6)))
-    usual = placed.groupBy(F.col("job_id").alias("job"), F.col("platform_id").alias("platform")).agg(
-        (F.sum("cpi") / F.nullif(F.sum("measured"), F.lit(0))).alias("usual"))
-    same = F.col("job_id").eqNullSafe(F.col("job")) & F.col("platform_id").eqNullSafe(F.col("platform"))
+    cpu = F.sum("cpu_rate").over(Window.partitionBy("machine_id", "window_start"))
+    load = F.col("cpu") / F.nullif(F.col("capacity"), F.lit(0.0))
+    placed = usage.repartition("machine_id").withColumn("cpu", cpu).join(machines, "machine_id", "left").withColumn(
+        "load_band", F.floor(10 * F.round(load, 6)))
+    sums = placed.groupBy("job_id", "platform_id", "load_band").agg(
+        F.count("*").alias("usage_rows"), F.sum("cpi").alias("cpi"), F.count("cpi").alias("measured"))
+    same = Window.partitionBy("job_id", "platform_id")
+    usual = F.sum("cpi").over(same) / F.nullif(F.sum("measured").over(same), F.lit(0))
     compared = F.col("usual") != 0
-    return placed.join(usual, same).groupBy("load_band").agg(
+    return sums.withColumn("usual", usual).groupBy("load_band").agg(
         F.sum("usage_rows").alias("usage_rows"), (F.sum("cpi") / F.nullif(F.sum("measured"), F.lit(0))).alias("mean_cpi"),
         (F.sum(F.when(compared, F.col("cpi") / F.col("usual")))
          / F.nullif(F.sum(F.when(compared, F.col("measured"))), F.lit(0))).alias("relative_cpi"))
