@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tracelens.plans import capacity, diagnosis, peaks, placement, usage, workload
 from tracelens.sources import lines
+from tracelens.sources.state_table import KeyedStateTable
 from tracelens.tables import read_table
 
 
@@ -58,6 +59,18 @@ def test_cpi_by_load_reads_measurements_once_and_shuffles_them_by_machine(spark,
     assert "window_start" not in "".join(re.findall("Exchange .*", p))
 
 
+def test_state_versions_of_one_schema_share_a_scan_and_a_join(spark, scratch):
+    """The last version has a wider type and is read by itself."""
+    table, touched = KeyedStateTable(spark, f"{scratch}/v=9/s", ["k"]), spark.createDataFrame([(1,), (2,), (None,)], "k int")
+    for batch in range(3):
+        state = table.upsert(spark.createDataFrame([(1, batch), (None, batch), (7, batch)], "k int, v int"), batch)
+    p = plan(state.join(touched, "k", "left_semi"))
+    assert p.count("FileScan parquet") == 1 and p.count("LeftSemi") == 1
+    state = table.upsert(spark.createDataFrame([(1, 1 << 40)], "k int, v long"))
+    assert plan(state).count("FileScan parquet") == 2
+    assert {tuple(r) for r in state.collect()} == {(1, 1 << 40), (None, 2), (7, 2)}
+
+
 def test_filters_reach_the_scan(spark, folder):
     ev = read_table(spark, folder, "task_events")
     p = plan(ev.where(F.col("event_type") == 2).select("machine_id"))

@@ -20,6 +20,7 @@ latest version replaces older rows of its key.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -60,7 +61,9 @@ class KeyedStateTable:
 
     def _append_log(self, version: int, batch_id, kind: str) -> Row:
         entry = Row(version=version, batch_id=None if batch_id is None else str(batch_id), kind=kind)
-        self.spark.createDataFrame([entry], _LOG).coalesce(1).write.mode("overwrite").json(f"{self.path}/_log/n={version}")
+        # made of literals, as createDataFrame would start a Python worker for this one row
+        row = self.spark.range(0, 1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in entry.asDict().items()])
+        row.write.mode("overwrite").json(f"{self.path}/_log/n={version}")
         return entry
 
     def _live(self, log) -> list[int]:
@@ -73,11 +76,14 @@ class KeyedStateTable:
         live = self._live(log)
         if not live:
             return None
-        parts = [self.spark.read.parquet(f"{self.path}/v={v}").withColumn("_v", F.lit(v)) for v in live]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        return self.merge(union)
+        # Versions with the same schema are read in one scan. In a union of scans, a filter or semi join on the state's keys
+        # would run once for every version.
+        alike = {}
+        for path in (f"{self.path}/v={v}" for v in live):
+            alike.setdefault(self.spark.read.parquet(path).schema, []).append(path)
+        version = F.substring_index(F.substring_index("_metadata.file_path", "/v=", -1), "/", 1).cast("int")
+        parts = [self.spark.read.schema(schema).parquet(*paths).withColumn("_v", version) for schema, paths in alike.items()]
+        return self.merge(reduce(DataFrame.unionByName, parts))
 
     def read(self) -> DataFrame | None:
         """The current state (latest snapshot folded with later deltas), or None before any upsert."""
